@@ -82,12 +82,16 @@ def message_parts(value) -> Column:
     return F.split(_col(value), _SEPARATOR_REGEX, -1)
 
 
-def message_is_kept(parts) -> Column:
-    """True when, after dropping trailing empty pieces, two or more remain.
+# A value is kept when the text after its first separator is not empty and
+# not only more separators: exactly when splitting on the separator and
+# dropping trailing empty pieces leaves two or more pieces.
+_KEPT = r"(?s)^.*?\Q /TLOC/ \E(?!(?:\Q /TLOC/ \E)*$)"
 
-    That is the case exactly when some piece after the first is non-empty.
-    """
-    return F.exists(F.slice(_col(parts), 2, F.size(_col(parts))), lambda p: p != "")
+
+def message_is_kept(value) -> Column:
+    """True when the value has a location part and a text part."""
+    v = _col(value)
+    return v.isNotNull() & v.rlike(_KEPT)
 
 
 def message_location(parts) -> Column:

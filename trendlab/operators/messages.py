@@ -62,7 +62,7 @@ def with_message_parts(records: DataFrame) -> DataFrame:
     parts = T.message_parts("value")
     return (
         records.withColumn("_parts", parts)
-        .withColumn("kept", F.col("value").isNotNull() & T.message_is_kept("_parts"))
+        .withColumn("kept", T.message_is_kept("value"))
         .withColumn("location", T.message_location("_parts"))
         .withColumn("text", T.message_text("_parts"))
         .drop("_parts")

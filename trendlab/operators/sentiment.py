@@ -64,19 +64,27 @@ class Lexicon:
         size = self.entries.count()
         self.size = size
         self.inline = size <= max_inline
-        self._map = None
+        self._by_valence: list[tuple[int, list[str]]] = []
         if self.inline:
-            rows = self.entries.collect()
-            if rows:
-                self._map = F.create_map(
-                    *[x for r in rows for x in (F.lit(r["token"]), F.lit(r["valence"]))]
-                )
+            groups: dict[int, list[str]] = {}
+            for r in self.entries.collect():
+                if r["valence"] != 0:
+                    groups.setdefault(int(r["valence"]), []).append(r["token"])
+            self._by_valence = sorted((v, sorted(toks)) for v, toks in groups.items())
 
     # ---- inline form -------------------------------------------------------
     def word_valence(self, word: Column) -> Column:
-        if self._map is None:
-            return F.lit(0)
-        return F.coalesce(F.try_element_at(self._map, word), F.lit(0))
+        """Valence of a lower-cased word, 0 when unrated.
+
+        One membership test per distinct valence; Catalyst turns each list
+        into a hash-set lookup (``InSet``), so the cost per word does not
+        grow with the lexicon.
+        """
+        out = None
+        for valence, tokens in self._by_valence:
+            hit = word.isin(tokens)
+            out = F.when(hit, F.lit(valence)) if out is None else out.when(hit, F.lit(valence))
+        return F.lit(0) if out is None else out.otherwise(F.lit(0))
 
     def sentence_class(self, sentence) -> Column:
         """Class 0..4 of one sentence (inline form)."""

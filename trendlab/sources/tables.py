@@ -47,21 +47,43 @@ def read_emerging_labels(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schema.EMERGING_LABELS)
 
 
+def spread_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan by ``keys`` when it has fewer splits than cores.
+
+    A file of one large row group is read by one task, which would then do
+    all per-record text work alone. Below the session's default parallelism
+    the scan is repartitioned by the record key; removing copies of a record
+    later groups by a superset of that key, so it reuses this partitioning
+    instead of shuffling again. Inputs with enough splits are left as read.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 class Tables:
-    """The job's tables in one folder, read lazily by name."""
+    """The job's tables in one folder, read lazily by name.
+
+    The two large tables are spread by record key when their files give too
+    few splits (see ``spread_by_key``).
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, spread: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.spread = spread
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
 
     def feed_posts(self) -> DataFrame:
-        return read_feed_posts(self.spark, self.path("feed_posts"))
+        df = read_feed_posts(self.spark, self.path("feed_posts"))
+        return spread_by_key(df, ["post_id"]) if self.spread else df
 
     def topic_messages(self) -> DataFrame:
-        return read_topic_messages(self.spark, self.path("topic_messages"))
+        df = read_topic_messages(self.spark, self.path("topic_messages"))
+        return spread_by_key(df, ["topic", "shard", "log_offset"]) if self.spread else df
 
     def track_keywords(self) -> DataFrame:
         return read_track_keywords(self.spark, self.path("track_keywords"))

@@ -71,7 +71,7 @@ def stream_cells(
 
 def with_stream_velocity(cells: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     """Cells with velocity and momentum from per-key state (append mode)."""
-    return cells.groupBy("hashtag", "country").transformWithStateInPandas(
+    return cells.groupBy("hashtag", "country").transformWithState(
         statefulProcessor=VelocityProcessor(ttl_ms),
         outputStructType=CELL_WITH_METRICS,
         outputMode="Append",

@@ -13,7 +13,7 @@ from __future__ import annotations
 import sys
 from typing import Iterator
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
     DoubleType,
@@ -61,6 +61,10 @@ def _velocity(f: float, prev: float | None) -> float:
 class VelocityProcessor(StatefulProcessor):
     """Per key: last (frequency, velocity); emits each cell with its metrics.
 
+    Rows in, rows out (``transformWithState``): a key usually brings one to
+    a few cells per micro-batch, so no per-key pandas frame is built, and
+    the state is read once and written once per key and batch.
+
     ``ttl_ms`` expires keys idle for that long (processing time); off by
     default, as a returning tag would otherwise start anew.
     """
@@ -74,23 +78,28 @@ class VelocityProcessor(StatefulProcessor):
         else:
             self.last = handle.getValueState("last", STATE_SCHEMA)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("timestamp", kind="stable")
-        prev_f, prev_v = None, None
-        if self.last.exists():
-            got = self.last.get()
-            prev_f, prev_v = float(got[0]), float(got[1])
-        velocities, momenta = [], []
-        for f in pdf["frequency"].astype("float64"):
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        cells = sorted(rows, key=lambda r: r["timestamp"])
+        got = self.last.get()
+        prev_f = None if got is None else float(got[0])
+        prev_v = None if got is None else float(got[1])
+        for r in cells:
+            f = float(r["frequency"])
             v = _velocity(f, prev_f)
-            velocities.append(v)
-            momenta.append(0.0 if prev_v is None else v - prev_v)
+            m = 0.0 if prev_v is None else v - prev_v
             prev_f, prev_v = f, v
-        self.last.update((int(prev_f), float(prev_v)))
-        out = pdf[["timestamp", "hashtag", "country", "frequency", "sum_sentiment", "sentiment_score"]].copy()
-        out["trend_velocity"] = velocities
-        out["trend_momentum"] = momenta
-        yield out
+            yield Row(
+                timestamp=r["timestamp"],
+                hashtag=r["hashtag"],
+                country=r["country"],
+                frequency=r["frequency"],
+                sum_sentiment=r["sum_sentiment"],
+                sentiment_score=r["sentiment_score"],
+                trend_velocity=v,
+                trend_momentum=m,
+            )
+        if prev_f is not None:
+            self.last.update((int(prev_f), float(prev_v)))
 
     def close(self) -> None:
         pass

@@ -10,6 +10,8 @@ defaults; the operator modules take them as arguments.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ from trendlab.schema import RECORD_KEY
 from trendlab.sources.tables import Tables
 
 
+_SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a job returns, over the tables as views by name.
+
+    Kept as ``sql/<name>.sql`` beside this module, for the jobs whose result
+    plain SQL can state exactly; tests compare the jobs with it.
+    """
+    with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
+
+
 # ---- ingest side (feed posts) ------------------------------------------------
 
 

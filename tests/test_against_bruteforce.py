@@ -128,3 +128,21 @@ def test_ema_frequency(spark, scale, brute):
     assert set(got) == set(brute["ema"])
     for k, v in got.items():
         assert close(v, brute["ema"][k], 1e-9)
+
+
+def test_sliding_cells_by_panes_equal_direct(spark, scale, brute):
+    got = {
+        (r.timestamp, r.hashtag, r.country): (r.frequency, r.sum_sentiment)
+        for r in batch.sliding_cells_panes(spark, scale).collect()
+    }
+    want = brute["cells"]
+    assert set(got) == set(want)
+    for k, (f, s) in got.items():
+        assert f == want[k][0] and close(s, want[k][1])
+
+
+def test_hourly_rejections_add_up(spark, scale):
+    per_hour = batch.hourly_rejections(spark, scale).groupBy("reason").sum("records").collect()
+    total = {r[0]: r[1] for r in per_hour}
+    direct = {r.reason: r["count"] for r in batch.rejected_messages(spark, scale).groupBy("reason").count().collect()}
+    assert total == direct

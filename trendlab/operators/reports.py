@@ -81,6 +81,13 @@ def country_message_counts(facts: DataFrame) -> DataFrame:
     )
 
 
+def hourly_rejections(rejected_with_ts: DataFrame) -> DataFrame:
+    """Rejected records per hour of broker time and reason (null times group as null)."""
+    return rejected_with_ts.groupBy(T.hour_start("ts").alias("hour_start"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
 def detection_quality(detected: DataFrame, actual: DataFrame) -> DataFrame:
     """Precision, recall and F1 of detected cells against labelled ones.
 

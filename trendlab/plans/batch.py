@@ -132,6 +132,13 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.rejected_messages(_records(spark, tables_dir))
 
 
+def hourly_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records per hour of broker time and reason."""
+    records = _records(spark, tables_dir)
+    rejected = M.rejected_messages(records).join(records.select(*RECORD_KEY, "ts"), RECORD_KEY)
+    return R.hourly_rejections(rejected)
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records with location and text parts."""
     return M.decode_messages(_records(spark, tables_dir))
@@ -212,6 +219,14 @@ def sliding_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TJ.cells(Tables(spark, tables_dir).topic_messages(), _lexicon(spark, tables_dir))
 
 
+def sliding_cells_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sliding cells computed through 15-second panes (same rows as sliding_cells)."""
+    obs = O.tag_observations(Tables(spark, tables_dir).topic_messages(), _lexicon(spark, tables_dir))
+    return W.sliding_cells_by_panes(obs).select(
+        "timestamp", "hashtag", "country", "frequency", "sum_sentiment", "sentiment_score"
+    )
+
+
 def velocity_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth rate and its change per cell against the key's previous cell."""
     return MO.velocity_momentum(sliding_cells(spark, tables_dir))

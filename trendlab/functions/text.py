@@ -173,9 +173,21 @@ def with_country(df, location: str = "location", out: str = "country"):
     )
 
 
+# Step 1 without its first alternative, deleting whole runs: equal to step 1
+# on texts without "RT", where the retweet-mark alternative cannot match.
+_CLEAN_DROP_NO_RT = r"[^a-zA-Z0-9\s.,!@]+"
+
+
 def clean_text(text) -> Column:
-    """Text prepared for sentiment scoring (retweet marks, links, mentions removed)."""
-    t = F.regexp_replace(_col(text), _CLEAN_DROP, "")
+    """Text prepared for sentiment scoring (retweet marks, links, mentions removed).
+
+    The costly first step runs its full pattern only on texts containing
+    "RT"; others take the equal, cheaper character-run deletion.
+    """
+    raw = _col(text)
+    t = F.when(raw.contains("RT"), F.regexp_replace(raw, _CLEAN_DROP, "")).otherwise(
+        F.regexp_replace(raw, _CLEAN_DROP_NO_RT, "")
+    )
     t = F.regexp_replace(t, _CLEAN_LINK, "")
     t = F.regexp_replace(t, _CLEAN_MENTION, _MENTION_WORD)
     t = F.regexp_replace(t, _CLEAN_LEADING, "")

@@ -13,6 +13,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlab.functions import scoring as S
 from trendlab.functions import text as T
 from trendlab.operators import messages as M
 from trendlab.operators.sentiment import Lexicon, message_sentiment
@@ -22,7 +23,11 @@ Dedup = Callable[[DataFrame], DataFrame]
 
 
 def message_facts(kept: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per kept message: ts, country, sentiment, its label and its normalised tags."""
+    """Per kept message: ts, country, sentiment and its normalised tags.
+
+    The sentiment label is derived later, after copies are removed, so the
+    shuffle does not carry it.
+    """
     scored = message_sentiment(kept, lexicon, RECORD_KEY)
     tags = F.transform(
         M.tag_array("value"),
@@ -36,7 +41,6 @@ def message_facts(kept: DataFrame, lexicon: Lexicon) -> DataFrame:
         "ts",
         "country",
         "sentiment",
-        "sentiment_type",
         tags.alias("tags"),
     )
 
@@ -63,7 +67,6 @@ def explode_observations(facts: DataFrame) -> DataFrame:
         "ts",
         "country",
         "sentiment",
-        "sentiment_type",
         F.explode("tags").alias("t"),
     ).select(
         *RECORD_KEY,
@@ -71,7 +74,7 @@ def explode_observations(facts: DataFrame) -> DataFrame:
         "ts",
         F.col("t.hashtag").alias("hashtag"),
         "sentiment",
-        "sentiment_type",
+        S.sentiment_label("sentiment").alias("sentiment_type"),
         "country",
     )
 

@@ -280,3 +280,26 @@ def test_sample_is_stable_and_near_fraction(spark):
     n = a.count()
     assert abs(n - 2000) <= 4 * math.sqrt(0.09 * 20000) + 1
     assert sorted(r.log_offset for r in a.collect()) == sorted(r.log_offset for r in SV.sample_records(df.repartition(7), 0.1).collect())
+
+
+def test_ingest_job_writes_and_reports(spark, sf0001, tmp_path):
+    from trendlab.plans import batch
+    from trendlab.plans.ingest_job import run_ingest_job
+
+    out = str(tmp_path / "messages")
+    report = run_ingest_job(spark, f"{sf0001}/feed_posts.parquet", out, keywords_path=f"{sf0001}/track_keywords.parquet")
+    assert report.messages_sent == batch.publish_posts(spark, sf0001).count()
+    assert report.send_rate.agg(F.sum("messages")).first()[0] == report.messages_sent
+    by_param = run_ingest_job(spark, f"{sf0001}/feed_posts.parquet", str(tmp_path / "m2"), keywords="quorvex, Launch")
+    assert 0 < by_param.messages_sent <= report.messages_sent
+
+
+def test_trend_job_appends_unless_reset(spark, sf0001, tmp_path):
+    from trendlab.plans import trend_job
+    from trendlab.sources.tables import table_path
+
+    out = str(tmp_path / "results")
+    args = (table_path(sf0001, "topic_messages"), table_path(sf0001, "sentiment_lexicon"), out)
+    first = trend_job.run_trend_job(spark, *args, show=False).count()
+    assert trend_job.run_trend_job(spark, *args, show=False).count() == 2 * first
+    assert trend_job.run_trend_job(spark, *args, reset_output=True, show=False).count() == first

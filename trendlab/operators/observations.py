@@ -60,14 +60,23 @@ def distinct_message_facts(
     return message_facts(dedup(kept), lexicon)
 
 
+_NO_TAGS = F.array().cast("array<struct<token_pos:int,hashtag:string>>")
+
+
 def explode_observations(facts: DataFrame) -> DataFrame:
-    """One row per tag occurrence of each message."""
+    """One row per tag occurrence of each message.
+
+    The explode input is an expression, not the bare column: for a bare
+    column Catalyst would add a "has tags" filter and push it, with the whole
+    tag-extraction expression, below the de-duplication, computing the tags
+    twice to drop the few messages that have none.
+    """
     return facts.select(
         *RECORD_KEY,
         "ts",
         "country",
         "sentiment",
-        F.explode("tags").alias("t"),
+        F.explode(F.coalesce(F.col("tags"), _NO_TAGS)).alias("t"),
     ).select(
         *RECORD_KEY,
         F.col("t.token_pos").alias("token_pos"),

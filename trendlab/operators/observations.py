@@ -60,7 +60,7 @@ def distinct_message_facts(
     return message_facts(dedup(kept), lexicon)
 
 
-_NO_TAGS = F.array().cast("array<struct<token_pos:int,hashtag:string>>")
+_TAGS_TYPE = "array<struct<token_pos:int,hashtag:string>>"
 
 
 def explode_observations(facts: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def explode_observations(facts: DataFrame) -> DataFrame:
         "ts",
         "country",
         "sentiment",
-        F.explode(F.coalesce(F.col("tags"), _NO_TAGS)).alias("t"),
+        F.explode(F.coalesce(F.col("tags"), F.array().cast(_TAGS_TYPE))).alias("t"),
     ).select(
         *RECORD_KEY,
         F.col("t.token_pos").alias("token_pos"),

@@ -117,3 +117,17 @@ def test_dedup_stream_keeps_first_copy(spark, tmp_path):
     jobs.run_stream(jobs.dedup_trend_stream(stream).drop("event_time"), out, str(tmp_path / "cp"))
     got = jobs.read_stream_output(spark, out, schema.TREND_RESULT)
     assert got.count() == len(rows) == got.select(*KEY).distinct().count()
+
+
+def test_run_trend_stream_with_console_and_fixed_files(spark, sf0001, tmp_path, rocks, capsys):
+    t = Tables(spark, sf0001)
+    raw = SRC.topic_file_stream(spark, t.path("topic_messages"))
+    out = str(tmp_path / "out")
+    jobs.run_trend_stream(
+        spark, raw, Lexicon(t.sentiment_lexicon()), out, str(tmp_path / "cp"),
+        available_now=True, files_per_batch=2, show_top=True,
+    )
+    got = jobs.read_stream_output(spark, out, schema.TREND_RESULT)
+    assert got.count() == jobs.trend_momentum_stream(spark, sf0001).count()
+    for d in glob.glob(os.path.join(out, "batch_id=*")):
+        assert len(glob.glob(os.path.join(d, "part-*"))) <= 2

@@ -82,9 +82,11 @@ def with_matched_keywords(
         values = parse_keywords(keywords)
     else:
         kw = normalized_keywords(keywords)
-        if kw.count() > MAX_INLINE_KEYWORDS:
+        # At most MAX_INLINE_KEYWORDS + 1 rows reach the driver: enough to decide.
+        head = kw.limit(MAX_INLINE_KEYWORDS + 1).collect()
+        if len(head) > MAX_INLINE_KEYWORDS:
             return _match_by_join(posts, kw, text_col)
-        values = sorted((r["keyword"] for r in kw.collect()), key=lambda s: s.encode("utf-8"))
+        values = sorted((r["keyword"] for r in head), key=lambda s: s.encode("utf-8"))
     lowered = posts.withColumn("_lower_text", F.lower(F.col(text_col)))
     if values:
         arr: Column = F.array(*[F.lit(v) for v in values])

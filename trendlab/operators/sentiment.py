@@ -61,13 +61,14 @@ class Lexicon:
 
     def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_LEXICON):
         self.entries = normalize_lexicon(lexicon)
-        size = self.entries.count()
-        self.size = size
-        self.inline = size <= max_inline
+        # At most max_inline + 1 rows reach the driver: enough to decide.
+        head = self.entries.limit(max_inline + 1).collect()
+        self.inline = len(head) <= max_inline
+        self.size = len(head) if self.inline else self.entries.count()
         self._by_valence: list[tuple[int, list[str]]] = []
         if self.inline:
             groups: dict[int, list[str]] = {}
-            for r in self.entries.collect():
+            for r in head:
                 if r["valence"] != 0:
                     groups.setdefault(int(r["valence"]), []).append(r["token"])
             self._by_valence = sorted((v, sorted(toks)) for v, toks in groups.items())

@@ -130,12 +130,32 @@ def publish_stream(posts: DataFrame, keywords, lang: str = "en", delay: str = "1
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def idempotent_parquet_writer(path: str, reorder: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
-    """A ``foreachBatch`` function writing batch n to ``path/batch_id=n`` (overwrite)."""
+def idempotent_parquet_writer(
+    path: str,
+    files_per_batch: int | None = None,
+    show_top: bool = False,
+) -> BatchWriter:
+    """A ``foreachBatch`` function writing batch n to ``path/batch_id=n`` (overwrite).
+
+    ``files_per_batch`` repartitions each batch to that many files (the
+    original job wrote 10); by default Spark's partitioning is kept.
+    ``show_top`` prints the batch's ten best trend rows above 0.5,
+    untruncated, reading the batch once for both actions.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = reorder(batch) if reorder else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        out = batch.repartition(files_per_batch) if files_per_batch else batch
+        if show_top:
+            out = out.persist()
+        try:
+            out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            if show_top:
+                from trendlab.operators.serve import show_top_trends
+
+                show_top_trends(out)
+        finally:
+            if show_top:
+                out.unpersist()
 
     return write
 
@@ -256,11 +276,19 @@ def run_trend_stream(
     watermark: str = WATERMARK,
     available_now: bool = False,
     ttl_ms: int | None = None,
+    trigger_seconds: int = TRIGGER_SECONDS,
+    files_per_batch: int | None = None,
+    show_top: bool = True,
 ):
-    """Start the streaming trend job on ``raw`` (e.g. ``topic_stream``), writing trend rows."""
+    """Start the streaming trend job on ``raw`` (e.g. ``topic_stream``), writing trend rows.
+
+    Every ``trigger_seconds`` the closed windows are scored, written to
+    ``output_path/batch_id=<n>`` and the batch's best rows are printed.
+    """
     use_rocksdb_state(spark)
     rows = stream_trend_rows(raw, lexicon, topics, watermark, ttl_ms=ttl_ms)
-    return run_stream(rows, output_path, checkpoint_path, available_now)
+    writer = idempotent_parquet_writer(output_path, files_per_batch, show_top)
+    return run_stream(rows, output_path, checkpoint_path, available_now, trigger_seconds, writer=writer)
 
 
 def publish_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

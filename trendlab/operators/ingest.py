@@ -106,17 +106,13 @@ def _match_by_join(posts: DataFrame, kw: DataFrame, text_col: str) -> DataFrame:
     lengths = sorted(r[0] for r in kw.select(F.char_length("keyword")).distinct().collect())
     lowered = F.lower(F.col(text_col))
     n = F.char_length(lowered)
-    grams = F.flatten(
-        F.array(
-            *[
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(n - (L - 1), F.lit(1))),
-                    lambda i, L=L: F.substring(lowered, i, L),
-                )
-                for L in lengths
-            ]
-        )
-    )
+
+    def substrings_of_length(length: int):
+        # All substrings of the given length, by start position 1..n-length+1.
+        starts = F.sequence(F.lit(1), F.greatest(n - (length - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(lowered, i, length))
+
+    grams = F.flatten(F.array(*[substrings_of_length(L) for L in lengths]))
     cand = posts.select("post_id", F.explode(F.array_distinct(grams)).alias("keyword"))
     found = (
         cand.join(kw, "keyword")

@@ -56,8 +56,13 @@ def spread_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     later groups by a superset of that key, so it reuses this partitioning
     instead of shuffling again. Inputs with enough splits are left as read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as read.
+        return df
+    if splits < target:
         return df.repartition(target, *keys)
     return df
 

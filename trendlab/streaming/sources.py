@@ -16,9 +16,16 @@ from trendlab import schema
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(jpath).isDirectory())
+    """Whether ``path`` is a folder, asked of the cluster's file system."""
+    try:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(jpath).isDirectory())
+    except Exception:
+        import os
+
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return os.path.isdir(local) or not os.path.exists(local)
 
 
 def file_stream(

@@ -37,3 +37,11 @@ def test_lexicon_join_form_equals_inline(spark, sf001):
         F.col("a").isNull() | F.col("b").isNull() | (F.abs(F.col("a") - F.col("b")) > 1e-12)
     )
     assert diff.count() == 0 and a.count() > 0
+
+
+def test_registered_join_form_equals_message_sentiment(spark, sf001):
+    from trendlab.plans import batch
+
+    a = sorted((r.topic, r.shard, r.log_offset, round(r.sentiment, 9), r.sentiment_type) for r in batch.message_sentiment(spark, sf001).collect())
+    b = sorted((r.topic, r.shard, r.log_offset, round(r.sentiment, 9), r.sentiment_type) for r in batch.message_sentiment_lexicon_join(spark, sf001).collect())
+    assert a == b

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.functions import scoring as S
+from trendlab.functions.text import strip_control
 from trendlab.operators import ingest as I
 from trendlab.operators import messages as M
 from trendlab.operators import momentum as MO
@@ -183,6 +184,21 @@ def message_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def message_sentiment_lexicon_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``message_sentiment`` in the form used for large lexicons: words joined to the lexicon.
+
+    Same rows as ``message_sentiment``; words are exploded, joined to the
+    lexicon (broadcast while it is under the size bound) and summed back per
+    sentence and message.
+    """
+    t = Tables(spark, tables_dir)
+    kept = M.kept_messages(_records(spark, tables_dir))
+    lexicon = SE.Lexicon(t.sentiment_lexicon(), max_inline=0)
+    return SE.message_sentiment(kept, lexicon, RECORD_KEY).select(
+        *RECORD_KEY, "sentiment", "sentiment_type"
+    )
+
+
 def tag_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hashtag occurrence: time, tag, sentiment, label, country."""
     return O.tag_observations(Tables(spark, tables_dir).topic_messages(), _lexicon(spark, tables_dir))
@@ -284,8 +300,6 @@ def normalize_pair_tag(c):
 
     Null or empty (after stripping) gives null, so such pairs drop out.
     """
-    from trendlab.functions.text import strip_control
-
     t = strip_control(c)
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("string"))

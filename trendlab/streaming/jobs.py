@@ -168,12 +168,15 @@ def run_stream(
     trigger_seconds: int = TRIGGER_SECONDS,
     output_mode: str = "append",
     writer: BatchWriter | None = None,
+    state_partitions: int | None = None,
 ):
     """Start ``df`` with an idempotent parquet sink; wait when it is a catch-up run.
 
     ``available_now`` processes what is there and stops (for catch-up runs
     and tests); otherwise the query triggers every ``trigger_seconds`` and
-    the running query is returned.
+    the running query is returned. ``state_partitions`` (default: the
+    cluster's cores) sets the number of state partitions on a query's first
+    start; a restarted query keeps the number in its checkpoint.
     """
     w = (
         df.writeStream.outputMode(output_mode)
@@ -181,12 +184,26 @@ def run_stream(
         .foreachBatch(writer or idempotent_parquet_writer(output_path))
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
-    q = w.start()
+    key = "spark.sql.shuffle.partitions"
+    spark = df.sparkSession
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or _cores(spark)))
+    try:
+        q = w.start()
+    finally:
+        spark.conf.set(key, previous)
     if available_now:
         q.awaitTermination()
     return q
 
 
+def _cores(spark: SparkSession) -> int:
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def read_stream_output(spark: SparkSession, output_path: str, struct) -> DataFrame:
     """All batches written by an idempotent sink, as one DataFrame."""
     from pyspark.errors import AnalysisException

@@ -303,3 +303,23 @@ def test_trend_job_appends_unless_reset(spark, sf0001, tmp_path):
     first = trend_job.run_trend_job(spark, *args, show=False).count()
     assert trend_job.run_trend_job(spark, *args, show=False).count() == 2 * first
     assert trend_job.run_trend_job(spark, *args, reset_output=True, show=False).count() == first
+
+
+def test_model_scorer_with_failures(spark):
+    def made_up_model():
+        # A made-up sentence model for the test: 4 with "good", 0 with "bad",
+        # else 2; it raises on any sentence containing "boom".
+        def model(sentences):
+            if any("boom" in s for s in sentences):
+                raise RuntimeError("model failure")
+            return [4 if "good" in s else 0 if "bad" in s else 2 for s in sentences]
+
+        return model
+
+    texts = ["good day. bad day!", "good", "", "boom goes the model.", "bad bad", "!!!"]
+    df = spark.createDataFrame([("t", 0, i, t) for i, t in enumerate(texts)], "topic string, shard int, log_offset long, text string")
+    scorer = SE.model_scorer(made_up_model)
+    got = {r.log_offset: (r.sentiment, r.sentiment_type) for r in SE.message_sentiment_with_model(df, scorer, ["topic", "shard", "log_offset"]).collect()}
+    assert math.isclose(got[0][0], (4 * 9 + 0 * 8) / 17)
+    assert got[1] == (4.0, "VERY_POSITIVE") and got[2] == (2.0, "NEUTRAL")
+    assert got[3] == (2.0, "NEUTRAL") and got[4] == (0.0, "VERY_NEGATIVE") and got[5] == (2.0, "NEUTRAL")

@@ -19,10 +19,13 @@ A learned model can replace the lexicon, see ``model_scorer``.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterator
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from trendlab.functions import scoring as S
 from trendlab.functions import text as T
@@ -177,38 +180,69 @@ SentenceModel = Callable[[list[str]], list[float]]
 
 
 def model_scorer(load_model: Callable[[], SentenceModel]):
-    """A pandas UDF scoring cleaned texts with a sentence model, loaded once per task.
-
-    ``load_model()`` returns a function mapping a list of sentences to classes
-    0..4. Sentences are split and length-weighted as for the lexicon; when the
-    model raises on a text, or returns something that is not a number, that
-    text scores 2.0.
+    """A pandas UDF scoring arrays of sentences with a sentence model.
+
+    ``load_model()`` is called once per task and returns a function mapping a
+    list of sentences to classes 0..4. Each Arrow batch is scored with one
+    model call over all its sentences; if that call fails, the batch's
+    messages are scored one by one so a failure only affects its own
+    message. A message whose model call fails, or gives a value that is not
+    a number, scores 2.0; without sentences it scores 2.0; otherwise it is
+    the length-weighted mean of its classes, clamped to [0, 4].
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     neutral = S.NEUTRAL_SENTIMENT
 
+    def weighted(classes, items) -> float:
+        weights = [len(x) for x in items]
+        mean = float(sum(float(c) * w for c, w in zip(classes, weights))) / float(sum(weights))
+        if mean != mean:
+            raise ValueError("not a number")
+        return max(0.0, min(4.0, mean))
+
+    def one(model, items) -> float:
+        if not items:
+            return neutral
+        try:
+            classes = list(model(items))
+            if len(classes) != len(items):
+                raise ValueError("one class per sentence expected")
+            return weighted(classes, items)
+        except Exception:
+            return neutral
+
     @pandas_udf("double")
-    def score(batches):
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = load_model()
         for sents in batches:
-            out = []
-            for lst in sents:
+            messages = [list(x) if x is not None else [] for x in sents]
+            flat = [x for m in messages for x in m]
+            out = None
+            if flat:
                 try:
-                    items = [s for s in (lst if lst is not None else [])]
-                    if not items:
-                        out.append(neutral)
-                        continue
-                    classes = model(items)
-                    weights = [len(s) for s in items]
-                    total = float(sum(c * w for c, w in zip(classes, weights)))
-                    mean = total / float(sum(weights))
-                    if mean != mean:
-                        raise ValueError("not a number")
-                    out.append(max(0.0, min(4.0, mean)))
+                    classes = list(model(flat))
+                    if len(classes) == len(flat):
+                        out, i = [], 0
+                        for m in messages:
+                            part = classes[i : i + len(m)]
+                            i += len(m)
+                            try:
+                                out.append(weighted(part, m) if m else neutral)
+                            except Exception:
+                                out.append(neutral)
                 except Exception:
-                    out.append(neutral)
+                    out = None
+            if out is None:
+                out = [one(model, m) for m in messages]
             yield pd.Series(out, dtype="float64")
 
     return score
+
+
+def message_sentiment_with_model(kept: DataFrame, scorer, keys: list[str]) -> DataFrame:
+    """Adds ``sentiment`` and ``sentiment_type`` from a ``model_scorer`` UDF.
+
+    Text cleaning and sentence splitting stay on the JVM; only the arrays of
+    sentences go to Python, in Arrow batches.
+    """
+    scored = kept.withColumn("sentiment", scorer(T.sentences(T.clean_text("text"))))
+    return scored.withColumn("sentiment_type", S.sentiment_label("sentiment"))

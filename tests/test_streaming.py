@@ -131,3 +131,27 @@ def test_run_trend_stream_with_console_and_fixed_files(spark, sf0001, tmp_path,
     assert got.count() == jobs.trend_momentum_stream(spark, sf0001).count()
     for d in glob.glob(os.path.join(out, "batch_id=*")):
         assert len(glob.glob(os.path.join(d, "part-*"))) <= 2
+
+
+def test_publish_stream_survives_restart(spark, sf0001, tmp_path):
+    """Half the feed files, stop, the rest: each qualifying post once, none lost."""
+    t = Tables(spark, sf0001, spread=False)
+    src = str(tmp_path / "feed_parts")
+    ordered = t.feed_posts().withColumn("_o", F.monotonically_increasing_id())
+    ordered.repartitionByRange(4, "_o").sortWithinPartitions("_o").drop("_o").write.parquet(src)
+    files = sorted(glob.glob(os.path.join(src, "part-*.parquet")))
+    staging = str(tmp_path / "feed")
+    os.makedirs(staging)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    base = time.time() - 100
+    for step in (files[:2], files[2:]):
+        for i, f in enumerate(step):
+            dst = os.path.join(staging, os.path.basename(f))
+            os.link(f, dst)
+            os.utime(dst, (base + files.index(f), base + files.index(f)))
+        posts = SRC.feed_file_stream(spark, staging)
+        jobs.run_stream(jobs.publish_stream(posts, t.track_keywords()), out, cp)
+    got = jobs.read_stream_output(spark, out, jobs._PUBLISHED).select("post_id", "key", "value")
+    want = batch.publish_posts(spark, sf0001).select("post_id", "key", "value")
+    assert got.count() == got.select("post_id").distinct().count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -7,14 +7,16 @@ neural parser with a lexicon that Spark evaluates on columns.
 
 Two physical forms give the same numbers:
 
-* inline (lexicon up to ``MAX_INLINE_LEXICON`` entries, checked by a count):
-  the lexicon becomes a map literal and every message is scored by
-  higher-order functions inside its own row. Narrow: no shuffle, no join.
+* inline (lexicon up to ``MAX_INLINE_LEXICON`` entries, checked by reading
+  at most one entry more): the lexicon becomes one hash-set membership test
+  per distinct valence, and every message is scored by higher-order
+  functions inside its own row. Narrow: no shuffle, no join.
 * join (larger lexicons): words are exploded and joined with the lexicon
   (broadcast when it is under ``MAX_BROADCAST_LEXICON`` entries, a shuffle
   join above), then summed back per sentence and message.
 
-A learned model can replace the lexicon, see ``model_scorer``.
+A learned model can replace the lexicon, see ``model_scorer`` and
+``message_sentiment_with_model``.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from pyspark.sql.functions import pandas_udf
 from trendlab.functions import scoring as S
 from trendlab.functions import text as T
 
-# Lexicons up to this many entries are evaluated as an in-row map literal;
-# map lookups scan the keys, so the bound also keeps the per-word cost small.
+# Lexicons up to this many entries are inlined into the plan as literal word
+# sets; the bound keeps the plan small.
 MAX_INLINE_LEXICON = 2_000
 # Lexicons up to this many entries are broadcast for the join form.
 MAX_BROADCAST_LEXICON = 2_000_000

@@ -28,6 +28,7 @@ def apply(spark, fn, values, col_type="string"):
 
 
 def test_decode_split(spark):
+    # Wire values made up for the test, including malformed ones.
     values = [
         "NATION_3 /TLOC/ up #view #K_2 #view",
         "no separator #a",
@@ -86,6 +87,7 @@ def test_country(spark, location, expected):
 
 
 def test_clean_text(spark):
+    # Texts made up for the test.
     got = apply(
         spark,
         T.clean_text,
@@ -106,6 +108,7 @@ def lexicon(spark, max_inline=SE.MAX_INLINE_LEXICON):
 
 @pytest.mark.parametrize("inline", [True, False])
 def test_message_sentiment_forms_agree(spark, inline):
+    # Post texts made up for the test, with their expected scores.
     texts = [
         ("RT @desk_1: good work! The build is slow.", 1.875),
         ("Great release, very fast.", 4.0),
@@ -306,6 +309,7 @@ def test_trend_job_appends_unless_reset(spark, sf0001, tmp_path):
 
 
 def test_model_scorer_with_failures(spark):
+    # Texts and model made up for the test.
     def made_up_model():
         # A made-up sentence model for the test: 4 with "good", 0 with "bad",
         # else 2; it raises on any sentence containing "boom".

@@ -113,12 +113,13 @@ def clean_text(kept: DataFrame) -> DataFrame:
     return kept.select(*RECORD_KEY, T.clean_text("text").alias("cleaned"))
 
 
-def rejected_messages(records: DataFrame) -> DataFrame:
+def rejected_messages(records: DataFrame, with_time: bool = False) -> DataFrame:
     """Records that give no tag observation, with the first reason that holds.
 
     ``null_value``: no value; ``no_separator``: the separator is missing;
     ``no_text``: the separator is there but a part is missing;
-    ``no_hashtag``: a kept message without any tag token.
+    ``no_hashtag``: a kept message without any tag token. ``with_time``
+    also keeps the record's broker time ``ts``.
     """
     parted = with_message_parts(records)
     reason = (
@@ -127,7 +128,8 @@ def rejected_messages(records: DataFrame) -> DataFrame:
         .when(~F.col("kept"), "no_text")
         .when(F.size(tag_array("value")) == 0, "no_hashtag")
     )
-    return parted.select(*RECORD_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    cols = [*RECORD_KEY, "ts"] if with_time else RECORD_KEY
+    return parted.select(*cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:

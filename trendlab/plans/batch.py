@@ -135,9 +135,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined records per hour of broker time and reason."""
-    records = _records(spark, tables_dir)
-    rejected = M.rejected_messages(records).join(records.select(*RECORD_KEY, "ts"), RECORD_KEY)
-    return R.hourly_rejections(rejected)
+    return R.hourly_rejections(M.rejected_messages(_records(spark, tables_dir), with_time=True))
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

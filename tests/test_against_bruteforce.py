@@ -146,3 +146,72 @@ def test_hourly_rejections_add_up(spark, scale):
     total = {r[0]: r[1] for r in per_hour}
     direct = {r.reason: r["count"] for r in batch.rejected_messages(spark, scale).groupBy("reason").count().collect()}
     assert total == direct
+
+
+def test_tag_sentiment_summary(spark, scale, brute):
+    acc = {}
+    for o in brute["obs"]:
+        a = acc.setdefault(o["hashtag"], {"m": 0, "s": 0.0, "recs": set(), "cs": set()})
+        a["m"] += 1
+        a["s"] += o["sentiment"]
+        a["recs"].add(o["key"])
+        a["cs"].add(o["country"])
+    got = {r.hashtag: r for r in batch.tag_sentiment_summary(spark, scale).collect()}
+    assert set(got) == set(acc)
+    for h, a in acc.items():
+        g = got[h]
+        assert (g.mentions, g.messages, g.countries) == (a["m"], len(a["recs"]), len(a["cs"]))
+        assert close(g.mean_sentiment, a["s"] / a["m"])
+
+
+def test_country_message_counts(spark, scale):
+    acc = {}
+    for r in BF.distinct_records(scale):
+        d = BF.decode(r["value"])
+        if d is None:
+            continue
+        hour = BF.epoch_us(r["ts"]) // 3_600_000_000 * 3600
+        a = acc.setdefault((hour, BF.country(d[0])), [0, 0, set()])
+        tags = [BF.normalize_tag(t) for _, t in BF.hashtag_tokens(r["value"])]
+        a[0] += 1
+        a[1] += len(tags)
+        a[2].update(tags)
+    got = {(r.hour_start, r.country): (r.messages, r.observations, r.hashtags) for r in batch.country_message_counts(spark, scale).collect()}
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in acc.items()}
+
+
+def test_sentiment_divergence(spark, scale, brute):
+    pairs = set()
+    for p in BF.read(scale, "tag_pairs"):
+        a, b = p["hashtag_a"], p["hashtag_b"]
+        if a is None or b is None:
+            continue
+        a, b = BF.strip_control(a), BF.strip_control(b)
+        if not a or not b:
+            continue
+        pairs.add((a if a.startswith("#") else "#" + a, b if b.startswith("#") else "#" + b))
+    by_tag = {}
+    for (t, h, c), (_, _, s) in brute["cells"].items():
+        by_tag.setdefault(h, {})[(t, c)] = s
+    want = {}
+    for a, b in pairs:
+        for tc, sa in by_tag.get(a, {}).items():
+            sb = by_tag.get(b, {}).get(tc)
+            if sb is not None:
+                want[(a, b, tc[0], tc[1])] = abs(sa - sb) / 2
+    got = {(r.hashtag_a, r.hashtag_b, r.timestamp, r.country): r.divergence for r in batch.sentiment_divergence(spark, scale).collect()}
+    assert set(got) == set(want) and len(want) > 0
+    assert all(close(got[k], want[k]) for k in want)
+
+
+def test_normalized_trend_score(spark, scale, brute):
+    lo, hi = {}, {}
+    for (t, h, c), row in brute["rows"].items():
+        lo[t] = min(lo.get(t, row["trend_score"]), row["trend_score"])
+        hi[t] = max(hi.get(t, row["trend_score"]), row["trend_score"])
+    got = batch.normalized_trend_score(spark, scale).collect()
+    assert len(got) == len(brute["rows"])
+    for r in got:
+        s = brute["rows"][(r.timestamp, r.hashtag, r.country)]["trend_score"]
+        want = 0.5 if hi[r.timestamp] == lo[r.timestamp] else (s - lo[r.timestamp]) / (hi[r.timestamp] - lo[r.timestamp])
+        assert close(r.normalized, want, 1e-7)

@@ -17,23 +17,18 @@ from trendlab.schema import RECORD_KEY
 def tag_sentiment_summary(observations: DataFrame) -> DataFrame:
     """Per normalised hashtag: mentions, distinct messages, mean sentiment, countries.
 
-    A tag written twice in one message is two mentions of one message.
-    Pre-aggregated per (hashtag, record) and (hashtag, country) so the final
-    distinct counts are counts of already-grouped rows.
+    A tag written twice in one message is two mentions of one message. One
+    pass: observations are first summed per (hashtag, record) (a record has
+    one country), then per hashtag, with a single distinct count.
     """
-    per_msg = observations.groupBy("hashtag", *RECORD_KEY).agg(
+    per_msg = observations.groupBy("hashtag", *RECORD_KEY, "country").agg(
         F.count(F.lit(1)).alias("_m"), F.sum("sentiment").alias("_s")
     )
-    per_tag = per_msg.groupBy("hashtag").agg(
+    return per_msg.groupBy("hashtag").agg(
         F.sum("_m").alias("mentions"),
         F.count(F.lit(1)).alias("messages"),
         (F.sum("_s") / F.sum("_m")).alias("mean_sentiment"),
-    )
-    countries = observations.groupBy("hashtag").agg(
-        F.count_distinct("country").alias("countries")
-    )
-    return per_tag.join(countries, "hashtag").select(
-        "hashtag", "mentions", "messages", "mean_sentiment", "countries"
+        F.count_distinct("country").alias("countries"),
     )
 
 
@@ -57,27 +52,18 @@ def country_message_counts(facts: DataFrame) -> DataFrame:
     """Per hour and country: kept messages, tag observations, distinct hashtags.
 
     ``facts`` has one row per distinct kept message with its ``tags`` array.
-    Messages and observations are summed per message; distinct hashtags are
-    counted from (hour, country, hashtag) groups, then joined.
+    One pass: tags are exploded keeping tagless messages (one row with no
+    tag); the first row of each message counts it.
     """
-    hour = T.hour_start("ts").alias("hour_start")
-    counts = facts.groupBy(hour, "country").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.size("tags")).alias("observations"),
-    )
-    tags = (
-        facts.select(T.hour_start("ts").alias("hour_start"), "country", F.explode("tags.hashtag").alias("hashtag"))
-        .groupBy("hour_start", "country", "hashtag")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("hour_start", "country")
-        .agg(F.count(F.lit(1)).alias("hashtags"))
-    )
-    return counts.join(tags, ["hour_start", "country"], "left").select(
-        "hour_start",
+    rows = facts.select(
+        T.hour_start("ts").alias("hour_start"),
         "country",
-        "messages",
-        F.col("observations").cast("long").alias("observations"),
-        F.coalesce("hashtags", F.lit(0)).cast("long").alias("hashtags"),
+        F.posexplode_outer("tags.hashtag").alias("_pos", "hashtag"),
+    )
+    return rows.groupBy("hour_start", "country").agg(
+        F.count(F.when(F.col("_pos").isNull() | (F.col("_pos") == 0), 1)).alias("messages"),
+        F.count("hashtag").alias("observations"),
+        F.count_distinct("hashtag").alias("hashtags"),
     )
 
 

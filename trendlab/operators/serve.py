@@ -151,19 +151,18 @@ def trend_type_counts(typed: DataFrame) -> DataFrame:
 def normalized_trend_score(rows: DataFrame) -> DataFrame:
     """Min-max normalised score among all rows of the same window end.
 
-    The per-window minimum and maximum are a hash aggregate joined back on
-    the window end, rather than a window function that would sort every
-    window's rows.
+    The per-window minimum and maximum are window aggregates over
+    ``partitionBy(timestamp)``: one pass over the rows, no join back.
     """
-    bounds = rows.groupBy("timestamp").agg(
-        F.min("trend_score").alias("_lo"), F.max("trend_score").alias("_hi")
-    )
-    return rows.join(bounds, "timestamp").select(
+    w = Window.partitionBy("timestamp")
+    return rows.select(
         "timestamp",
         "hashtag",
         "country",
         "trend_score",
-        S.min_max_normalize("trend_score", "_lo", "_hi").alias("normalized"),
+        S.min_max_normalize(
+            "trend_score", F.min("trend_score").over(w), F.max("trend_score").over(w)
+        ).alias("normalized"),
     )
 
 

@@ -326,15 +326,29 @@ def sentiment_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def divergence_of_pairs(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Cells of tag a joined to the pairs, then to the cells of tag b on window and country."""
-    a = cells.select(
-        F.col("hashtag").alias("hashtag_a"), "timestamp", "country", F.col("sentiment_score").alias("sentiment_a")
-    )
-    b = cells.select(
-        F.col("hashtag").alias("hashtag_b"), "timestamp", "country", F.col("sentiment_score").alias("sentiment_b")
+    """Sentiment divergence per listed pair, window end and country.
+
+    The pairs are unpivoted to (tag, pair, side); each cell joins that small
+    table once (a tag paired with itself plays both sides), and the two
+    sides meet in one aggregate per (pair, timestamp, country). Cells are
+    read once and never joined to each other.
+    """
+    sides = pairs.select(
+        "hashtag_a",
+        "hashtag_b",
+        F.explode(
+            F.array(
+                F.struct(F.col("hashtag_a").alias("hashtag"), F.lit("a").alias("side")),
+                F.struct(F.col("hashtag_b").alias("hashtag"), F.lit("b").alias("side")),
+            )
+        ).alias("r"),
+    ).select("hashtag_a", "hashtag_b", "r.hashtag", "r.side")
+    roles = cells.select("hashtag", "timestamp", "country", "sentiment_score").join(sides, "hashtag")
+    met = roles.groupBy("hashtag_a", "hashtag_b", "timestamp", "country").agg(
+        F.max(F.when(F.col("side") == "a", F.col("sentiment_score"))).alias("sentiment_a"),
+        F.max(F.when(F.col("side") == "b", F.col("sentiment_score"))).alias("sentiment_b"),
     )
-    with_a = a.join(pairs, "hashtag_a")
-    return with_a.join(b, ["hashtag_b", "timestamp", "country"]).select(
+    return met.filter(F.col("sentiment_a").isNotNull() & F.col("sentiment_b").isNotNull()).select(
         "hashtag_a",
         "hashtag_b",
         "timestamp",

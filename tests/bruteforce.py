@@ -216,3 +216,25 @@ def ema_rows(cell_map: dict, alpha: float = 0.3) -> dict:
             e = float(f) if e is None else alpha * f + (1 - alpha) * e
             out[(t, h, c)] = e
     return out
+
+
+def keyed_series(cell_map: dict) -> dict:
+    """(hashtag, country) -> [(timestamp, frequency, sentiment_score)] in time order."""
+    by_key = defaultdict(list)
+    for (t, h, c), (f, _, s) in cell_map.items():
+        by_key[(h, c)].append((t, f, s))
+    for v in by_key.values():
+        v.sort()
+    return by_key
+
+
+def rejection_reason(value: str | None) -> str | None:
+    if value is None:
+        return "null_value"
+    if SEP not in value:
+        return "no_separator"
+    if decode(value) is None:
+        return "no_text"
+    if not hashtag_tokens(value):
+        return "no_hashtag"
+    return None

@@ -215,3 +215,112 @@ def test_normalized_trend_score(spark, scale, brute):
         s = brute["rows"][(r.timestamp, r.hashtag, r.country)]["trend_score"]
         want = 0.5 if hi[r.timestamp] == lo[r.timestamp] else (s - lo[r.timestamp]) / (hi[r.timestamp] - lo[r.timestamp])
         assert close(r.normalized, want, 1e-7)
+
+
+def test_rejected_messages(spark, scale):
+    want = {}
+    for r in BF.distinct_records(scale):
+        reason = BF.rejection_reason(r["value"])
+        if reason:
+            want[(r["topic"], r["shard"], r["log_offset"])] = reason
+    got = {(r.topic, r.shard, r.log_offset): r.reason for r in batch.rejected_messages(spark, scale).collect()}
+    assert got == want
+
+
+def test_worldwide_rollup(spark, scale, brute):
+    world = {}
+    for (t, h, c), (f, ssum, _) in brute["cells"].items():
+        a = world.setdefault((t, h, "*"), [0, 0.0])
+        a[0] += f
+        a[1] += ssum
+    cells = {k: (v[0], v[1], v[1] / v[0]) for k, v in world.items()}
+    want = BF.trend_rows(cells)
+    got = batch.worldwide_rollup(spark, scale).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.timestamp, r.hashtag, "*")]
+        assert r.frequency == w["frequency"] and r.sentiment_type == w["sentiment_type"]
+        for c in ("sentiment_score", "trend_velocity", "trend_momentum", "trend_score"):
+            assert close(getattr(r, c), w[c])
+
+
+def test_consistency_strength_zscore_history(spark, scale, brute):
+    series = BF.keyed_series(brute["cells"])
+    cons, strength, z, hist = {}, {}, {}, {}
+    for (h, c), items in series.items():
+        prev_f = prev_v = None
+        vel = []
+        for i, (t, f, s) in enumerate(items):
+            n = sum(1 for (t2, _, _) in items if t - 60 <= t2 <= t)
+            cons[(t, h, c)] = n / 5
+            strength[(t, h, c)] = 0.4 * min(f / 100, 1) + 0.3 * abs(s - 2) / 2 + 0.3 * (n / 5)
+            before = [x[1] for x in items[max(0, i - 5):i]]
+            if len(before) < 2:
+                z[(t, h, c)] = 0.0
+            else:
+                mean = sum(before) / len(before)
+                sd = math.sqrt(sum((x - mean) ** 2 for x in before) / (len(before) - 1))
+                z[(t, h, c)] = 0.0 if sd == 0 else (f - mean) / sd
+            v = BF.velocity(f, prev_f)
+            vel.append((t, f, v))
+            hist[(t, h, c)] = vel[-5:]
+            prev_f, prev_v = f, v
+    for r in batch.tag_consistency(spark, scale).collect():
+        assert close(r.consistency, cons[(r.timestamp, r.hashtag, r.country)])
+    for r in batch.trend_strength(spark, scale).collect():
+        assert close(r.strength, strength[(r.timestamp, r.hashtag, r.country)])
+    zs = batch.frequency_zscore(spark, scale).collect()
+    assert len(zs) == len(z)
+    for r in zs:
+        assert close(r.zscore, z[(r.timestamp, r.hashtag, r.country)])
+    for r in batch.recent_history(spark, scale).collect():
+        want = hist[(r.timestamp, r.hashtag, r.country)]
+        assert [(x.timestamp, x.frequency) for x in r.history] == [(t, f) for t, f, _ in want]
+        assert all(close(x.velocity, v) for x, (_, _, v) in zip(r.history, want))
+
+
+def test_lifecycle_leaderboard_console(spark, scale, brute):
+    rows = brute["rows"]
+    life = {}
+    for (t, h, c), w in rows.items():
+        a = life.setdefault((h, c), {"first": t, "last": t, "cells": 0, "pf": 0, "ps": -1.0, "pt": None})
+        a["first"], a["last"], a["cells"] = min(a["first"], t), max(a["last"], t), a["cells"] + 1
+        a["pf"] = max(a["pf"], w["frequency"])
+        if w["trend_score"] > a["ps"] or (w["trend_score"] == a["ps"] and t < a["pt"]):
+            a["ps"], a["pt"] = w["trend_score"], t
+    got = {(r.hashtag, r.country): r for r in batch.trend_lifecycle(spark, scale).collect()}
+    assert set(got) == set(life)
+    for k, a in life.items():
+        g = got[k]
+        assert (g.first_seen, g.last_seen, g.cells, g.peak_frequency, g.peak_timestamp) == (a["first"], a["last"], a["cells"], a["pf"], a["pt"])
+    per_country = {}
+    for (h, c), a in life.items():
+        per_country.setdefault(c, []).append((-a["ps"], h.encode(), h, a["pt"]))
+    want_board = {(c, i + 1): (h, pt) for c, lst in per_country.items() for i, (_, _, h, pt) in enumerate(sorted(lst)[:3])}
+    got_board = {(r.country, r.rank): (r.hashtag, r.best_timestamp) for r in batch.country_leaderboard(spark, scale).collect()}
+    assert got_board == want_board
+    by_t = {}
+    for (t, h, c), w in rows.items():
+        if w["trend_score"] > 0.5:
+            by_t.setdefault(t, []).append((-w["trend_score"], h.encode(), c.encode(), h, c))
+    want_console = {(t, i + 1): (h, c) for t, lst in by_t.items() for i, (_, _, _, h, c) in enumerate(sorted(lst)[:10])}
+    got_console = {(r.timestamp, r.rank): (r.hashtag, r.country) for r in batch.console_top_trends(spark, scale).collect()}
+    assert got_console == want_console
+
+
+def test_post_country_counts(spark, scale):
+    from trendlab.operators.ingest import parse_keywords
+
+    kws = parse_keywords(",".join(r["keyword"] for r in BF.read(scale, "track_keywords")))
+    seen, counts = set(), {}
+    for p in BF.read(scale, "feed_posts"):
+        if p["post_id"] in seen:
+            continue
+        seen.add(p["post_id"])
+        if p["lang"] != "en" or not p["hashtags"] or not any(k in p["text"].lower() for k in kws):
+            continue
+        loc = BF.strip_control(p["user_location"] or "")
+        c = BF.country(loc or "UNKNOWN")
+        counts[c] = counts.get(c, 0) + 1
+    got = {r.country: r.posts for r in batch.post_country_counts(spark, scale).collect()}
+    assert got == counts

@@ -324,3 +324,85 @@ def test_post_country_counts(spark, scale):
         counts[c] = counts.get(c, 0) + 1
     got = {r.country: r.posts for r in batch.post_country_counts(spark, scale).collect()}
     assert got == counts
+
+
+def trend_type_of(v, m):
+    if v > 0.5 and m > 0.1:
+        return "EMERGING_POSITIVE"
+    if v > 0.5 and m < -0.1:
+        return "EMERGING_DECLINING"
+    if v > 0.2:
+        return "RISING"
+    if v < -0.2:
+        return "FALLING"
+    if abs(v) < 0.1 and abs(m) < 0.05:
+        return "STABLE"
+    return "NEUTRAL"
+
+
+def test_ingest_latency(spark, scale):
+    hours = {}
+    seen = set()
+    for p in BF.read(scale, "feed_posts"):
+        if p["post_id"] in seen:
+            continue
+        seen.add(p["post_id"])
+        lag = (BF.epoch_us(p["received_at"]) - BF.epoch_us(p["created_at"])) / 1e6
+        hours.setdefault(BF.epoch_us(p["created_at"]) // 3_600_000_000 * 3600, []).append(lag)
+    got = {r.hour_start: r for r in batch.ingest_latency(spark, scale).collect()}
+    assert set(got) == set(hours)
+    for h, lags in hours.items():
+        g, lags = got[h], sorted(lags)
+        assert g.posts == len(lags) and close(g.mean_lag, sum(lags) / len(lags), 1e-9) and close(g.max_lag, lags[-1])
+        target = math.ceil(0.95 * len(lags))
+        ranks = [i + 1 for i, x in enumerate(lags) if x == g.p95_lag]
+        assert ranks and min(abs(r - target) for r in ranks) <= math.ceil(0.01 * len(lags))
+
+
+def test_hourly_timeline_and_distribution(spark, scale, brute):
+    acc = {}
+    for o in brute["obs"]:
+        a = acc.setdefault((o["ts"] // 3_600_000_000 * 3600, o["hashtag"]), [0, 0.0, 0])
+        a[0] += 1
+        a[1] += o["sentiment"]
+        a[2] += 1 if o["sentiment"] > 2.0 else 0
+    got = {(r.hour_start, r.hashtag): r for r in batch.hashtag_sentiment_timeline(spark, scale).collect()}
+    assert set(got) == set(acc)
+    for k, (n, s, pos) in acc.items():
+        assert got[k].mentions == n and close(got[k].mean_sentiment, s / n) and close(got[k].positive_share, pos / n)
+    lex = BF.lexicon_map(scale)
+    dist = {}
+    for r in BF.distinct_records(scale):
+        d = BF.decode(r["value"])
+        if d is None:
+            continue
+        k = (BF.epoch_us(r["ts"]) // 3_600_000_000 * 3600, BF.label(BF.message_score(d[1], lex)))
+        dist[k] = dist.get(k, 0) + 1
+    assert {(r.hour_start, r.sentiment_type): r.messages for r in batch.sentiment_distribution(spark, scale).collect()} == dist
+
+
+def test_top_k_reports(spark, scale, brute):
+    rows = brute["rows"]
+    order = sorted(rows, key=lambda k: (-rows[k]["trend_score"], k[1].encode(), k[2].encode(), k[0]))
+    got = [(r.rank, r.timestamp, r.hashtag, r.country) for r in batch.top_trends_overall(spark, scale).orderBy("rank").collect()]
+    assert got == [(i + 1, *order[i]) for i in range(min(10, len(order)))]
+    usa = [k for k in order if k[2] == "USA"]
+    got = [(r.rank, r.timestamp, r.hashtag, r.country) for r in batch.country_top_trends(spark, scale).orderBy("rank").collect()]
+    assert got == [(i + 1, *usa[i]) for i in range(min(10, len(usa)))]
+
+
+def test_type_counts_and_detection(spark, scale, brute):
+    types = {k: trend_type_of(w["trend_velocity"], w["trend_momentum"]) for k, w in brute["rows"].items()}
+    counts = {}
+    for (t, _, _), ty in types.items():
+        counts[(t, ty)] = counts.get((t, ty), 0) + 1
+    assert {(r.timestamp, r.trend_type): r.cells for r in batch.trend_type_counts(spark, scale).collect()} == counts
+    detected = {k for k, ty in types.items() if ty == "EMERGING_POSITIVE"}
+    actual = {(r["window_end"], r["hashtag"], r["country"]) for r in BF.read(scale, "emerging_labels")}
+    m = len(detected & actual)
+    p = m / len(detected) if detected else 0.0
+    rc = m / len(actual) if actual else 0.0
+    f1 = 2 * p * rc / (p + rc) if p + rc else 0.0
+    g = batch.detection_quality(spark, scale).first()
+    assert (g.detected, g.actual, g.matched) == (len(detected), len(actual), m)
+    assert close(g.precision, p) and close(g.recall, rc) and close(g.f1, f1)

@@ -21,11 +21,11 @@ def test_held_out_accuracy_beats_majority_class(spark, sf001):
     train = labelled.filter("fold <> 0").select("sentence", "label")
     test = labelled.filter("fold = 0").select("sentence", "label")
     fitted = model.train_sentence_model(train)
-    pred = fitted.transform(test).select(F.col("label").cast("double").alias("y"), "prediction")
+    pred = model.predict_classes(fitted, test).select(F.col("label").cast("double").alias("y"), "class")
     n = pred.count()
-    accuracy = pred.filter(F.col("y") == F.col("prediction")).count() / n
+    accuracy = pred.filter(F.col("y") == F.col("class")).count() / n
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / n
-    assert n > 500 and accuracy > majority
+    assert n > 500 and accuracy > majority + 0.1
 
 
 def test_model_job_scores_every_kept_message(spark, sf001):

@@ -132,17 +132,24 @@ def keyword_filter(posts: DataFrame, keywords: DataFrame | str) -> DataFrame:
     )
 
 
-def qualifying_posts(posts: DataFrame, keywords: DataFrame | str, lang: str = "en") -> DataFrame:
+def qualifying_posts(
+    posts: DataFrame,
+    keywords: DataFrame | str,
+    lang: str = "en",
+    dedup=None,
+) -> DataFrame:
     """Posts to publish (English, tracked keyword, hashtag entity), with location.
 
     Columns: post_id, key, value, created_at, received_at, location.
+    ``dedup`` removes copies of a post (default: ``distinct``; a stream
+    passes a key-only de-duplication so its state holds keys, not texts).
     """
     pre = posts.filter((F.col("lang") == lang) & (F.size("hashtags") > 0)).select(
         "post_id", "created_at", "received_at", "user_location", "text"
     )
     matched = with_matched_keywords(pre, keywords).filter(F.size("matched") > 0)
     located = matched.withColumn("location", T.default_location("user_location"))
-    return distinct_posts(
+    return (dedup or distinct_posts)(
         located.select(
             "post_id",
             F.col("post_id").cast("string").alias("key"),

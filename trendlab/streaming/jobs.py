@@ -120,7 +120,12 @@ def publish_stream(posts: DataFrame, keywords, lang: str = "en", delay: str = "1
     later than the delay is behind the watermark and dropped, and the state
     stays bounded.
     """
-    q = I.qualifying_posts(posts.withWatermark("received_at", delay), keywords, lang)
+    q = I.qualifying_posts(
+        posts.withWatermark("received_at", delay),
+        keywords,
+        lang,
+        dedup=lambda df: df.dropDuplicates(["post_id", "received_at"]),
+    )
     return q.select("post_id", "key", "value", "created_at", "received_at")
 
 

@@ -206,6 +206,19 @@ def words(sentence) -> Column:
     return F.transform(F.regexp_extract_all(_col(sentence), F.lit(_WORD), 0), lambda w: F.lower(w))
 
 
+def ascii_words(sentence) -> Column:
+    """``words`` for ASCII-only text (as cleaned text is), in one pass.
+
+    Lower-casing first is equal for ASCII input and saves a per-word step.
+    """
+    return F.regexp_extract_all(F.lower(_col(sentence)), F.lit("[a-z0-9]+"), 0)
+
+
+def sentence_matches(cleaned) -> Column:
+    """Raw sentence matches of a cleaned text, before stripping (may be blank)."""
+    return F.regexp_extract_all(_col(cleaned), F.lit(_SENTENCE), 0)
+
+
 def hour_start(ts) -> Column:
     """Epoch seconds of the start of the epoch-aligned hour holding ``ts``."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)) * 3600

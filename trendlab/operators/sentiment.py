@@ -82,35 +82,50 @@ class Lexicon:
     def word_valence(self, word: Column) -> Column:
         """Valence of a lower-cased word, 0 when unrated.
 
-        One membership test per distinct valence; Catalyst turns each list
-        into a hash-set lookup (``InSet``), so the cost per word does not
-        grow with the lexicon.
+        A membership test in the set of all rated words, then one per
+        distinct valence; Catalyst turns each list into a hash-set lookup
+        (``InSet``), so the cost per word does not grow with the lexicon.
         """
+        if not self._by_valence:
+            return F.lit(0)
+        rated = [t for _, tokens in self._by_valence for t in tokens]
         out = None
-        for valence, tokens in self._by_valence:
+        for valence, tokens in self._by_valence[:-1]:
             hit = word.isin(tokens)
             out = F.when(hit, F.lit(valence)) if out is None else out.when(hit, F.lit(valence))
-        return F.lit(0) if out is None else out.otherwise(F.lit(0))
+        last = F.lit(self._by_valence[-1][0])
+        which = last if out is None else out.otherwise(last)
+        # Most words are unrated: one probe of the set of all rated words first.
+        return F.when(word.isin(rated), which).otherwise(F.lit(0))
 
     def sentence_class(self, sentence) -> Column:
-        """Class 0..4 of one sentence (inline form)."""
-        vals = F.transform(T.words(sentence), lambda w: self.word_valence(w).cast("long"))
-        return _clamp_class(F.aggregate(vals, F.lit(0).cast("long"), lambda a, b: a + b))
+        """Class 0..4 of one sentence of cleaned (ASCII) text, inline form."""
+        total = F.aggregate(
+            T.ascii_words(sentence),
+            F.lit(0).cast("long"),
+            lambda acc, w: acc + self.word_valence(w).cast("long"),
+        )
+        return _clamp_class(total)
 
     def message_score(self, cleaned) -> Column:
-        """Length-weighted mean class of a cleaned text, 2.0 without sentences."""
-        scored = F.transform(
-            T.sentences(cleaned),
-            lambda s: F.struct(
-                self.sentence_class(s).alias("c"), F.char_length(s).cast("long").alias("n")
-            ),
-        )
+        """Length-weighted mean class of a cleaned text, 2.0 without sentences.
+
+        One pass over the raw sentence matches: a match that is blank once
+        stripped has length 0 and adds nothing to either sum.
+        """
+
+        def step(acc, match):
+            s = F.trim(match)
+            n = F.char_length(s).cast("long")
+            return F.struct(
+                (acc["num"] + self.sentence_class(s) * n).alias("num"),
+                (acc["den"] + n).alias("den"),
+            )
+
         return F.aggregate(
-            scored,
+            T.sentence_matches(cleaned),
             F.struct(F.lit(0).cast("long").alias("num"), F.lit(0).cast("long").alias("den")),
-            lambda a, x: F.struct(
-                (a["num"] + x["c"] * x["n"]).alias("num"), (a["den"] + x["n"]).alias("den")
-            ),
+            step,
             lambda a: _weighted_score(a["num"].cast("double"), a["den"].cast("double")),
         )
 

@@ -327,3 +327,18 @@ def test_model_scorer_with_failures(spark):
     assert math.isclose(got[0][0], (4 * 9 + 0 * 8) / 17)
     assert got[1] == (4.0, "VERY_POSITIVE") and got[2] == (2.0, "NEUTRAL")
     assert got[3] == (2.0, "NEUTRAL") and got[4] == (0.0, "VERY_NEGATIVE") and got[5] == (2.0, "NEUTRAL")
+
+
+def test_quarantine_table(spark, sf0001, tmp_path):
+    from trendlab.plans import batch
+
+    rejected = batch.rejected_messages(spark, sf0001)
+    out = str(tmp_path / "quarantine")
+    M.write_quarantine(rejected, out)
+    back = spark.read.parquet(out)
+    assert sorted(map(tuple, back.select("topic", "shard", "log_offset", "reason").collect())) == sorted(
+        map(tuple, rejected.collect())
+    )
+    assert {d.name for d in tmp_path.joinpath("quarantine").iterdir() if d.is_dir()} <= {
+        "reason=null_value", "reason=no_separator", "reason=no_text", "reason=no_hashtag"
+    }

@@ -222,8 +222,3 @@ def sentence_matches(cleaned) -> Column:
 def hour_start(ts) -> Column:
     """Epoch seconds of the start of the epoch-aligned hour holding ``ts``."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)) * 3600
-
-
-def epoch_seconds(ts) -> Column:
-    """Timestamp as fractional epoch seconds."""
-    return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)

@@ -165,11 +165,6 @@ def publish_posts(posts: DataFrame, keywords: DataFrame | str, lang: str = "en")
     return qualifying_posts(posts, keywords, lang).select("post_id", "key", "value", "created_at")
 
 
-def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write key/value messages to a folder (a topic's file form)."""
-    messages.select("key", "value", "created_at").write.mode(mode).parquet(path)
-
-
 def write_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish key/value messages to a Kafka topic (needs the Kafka connector)."""
     (

@@ -406,3 +406,19 @@ def test_type_counts_and_detection(spark, scale, brute):
     g = batch.detection_quality(spark, scale).first()
     assert (g.detected, g.actual, g.matched) == (len(detected), len(actual), m)
     assert close(g.precision, p) and close(g.recall, rc) and close(g.f1, f1)
+
+
+def test_filters_of_trend_rows(spark, scale, brute):
+    rows = brute["rows"]
+    latest = max(t for t, _, _ in rows)
+    want_recent = {k for k in rows if k[0] >= latest - 1800}
+    assert {(r.timestamp, r.hashtag, r.country) for r in batch.recent_trends(spark, scale).collect()} == want_recent
+    assert {(r.timestamp, r.hashtag, r.country) for r in batch.strong_trends(spark, scale).collect()} == {
+        k for k, w in rows.items() if w["trend_score"] > 0.5
+    }
+    assert {(r.timestamp, r.hashtag, r.country) for r in batch.emerging_trends(spark, scale).collect()} == {
+        k for k, w in rows.items() if w["trend_momentum"] > 0.5
+    }
+    assert {(r.timestamp, r.hashtag, r.country) for r in batch.country_trends(spark, scale).collect()} == {
+        k for k in rows if k[2] == "USA"
+    }

@@ -27,6 +27,7 @@ from trendlab.operators import serve as SV
 from trendlab.operators import trends as TR
 from trendlab.operators import windows as W
 from trendlab.plans import trend_job as TJ
+from trendlab.plans.workspace import checkpoint_root
 from trendlab.schema import RECORD_KEY
 from trendlab.sources.tables import Tables
 
@@ -411,8 +412,14 @@ def country_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trend rows of the last 30 minutes before the latest window end."""
-    return SV.recent_trends(trend_momentum_batch(spark, tables_dir))
+    """Trend rows of the last 30 minutes before the latest window end.
+
+    The trend rows are used twice (their latest window end, then the
+    filter), so they are checkpointed once to the shared checkpoint folder
+    instead of being computed twice.
+    """
+    checkpoint_root(spark)
+    return SV.recent_trends(trend_momentum_batch(spark, tables_dir).checkpoint())
 
 
 def top_trends_overall(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -422,3 +422,37 @@ def test_filters_of_trend_rows(spark, scale, brute):
     assert {(r.timestamp, r.hashtag, r.country) for r in batch.country_trends(spark, scale).collect()} == {
         k for k in rows if k[2] == "USA"
     }
+
+
+def test_read_topic_messages(spark, scale):
+    got = {(r.topic, r.shard, r.log_offset): (r.key, r.value) for r in batch.read_topic_messages(spark, scale).collect()}
+    want = {(r["topic"], r["shard"], r["log_offset"]): (r["key"], r["value"]) for r in BF.distinct_records(scale)}
+    assert got == want
+
+
+def test_sentences_and_classes(spark, scale):
+    lex = BF.lexicon_map(scale)
+    want_s, want_c = {}, {}
+    for r in BF.distinct_records(scale):
+        d = BF.decode(r["value"])
+        if d is None:
+            continue
+        for i, s in enumerate(BF.sentences(BF.clean(d[1]))):
+            k = (r["topic"], r["shard"], r["log_offset"], i)
+            want_s[k] = (s, len(s))
+            want_c[k] = (BF.sentence_class(s, lex), len(s))
+    got_s = {(r.topic, r.shard, r.log_offset, r.sentence_no): (r.sentence, r.length) for r in batch.split_sentences(spark, scale).collect()}
+    got_c = {(r.topic, r.shard, r.log_offset, r.sentence_no): (r["class"], r.length) for r in batch.sentence_sentiment(spark, scale).collect()}
+    assert got_s == want_s and got_c == want_c
+
+
+def test_tag_observations(spark, scale, brute):
+    got = sorted(
+        (r.topic, r.shard, r.log_offset, r.token_pos, r.hashtag, r.country, r.sentiment_type, round(r.sentiment, 9))
+        for r in batch.tag_observations(spark, scale).collect()
+    )
+    want = sorted(
+        (*o["key"], o["token_pos"], o["hashtag"], o["country"], BF.label(o["sentiment"]), round(o["sentiment"], 9))
+        for o in brute["obs"]
+    )
+    assert got == want

@@ -138,9 +138,12 @@ def test_lexicon_normalisation(spark):
 
 
 def test_weighted_mean(spark):
-    assert SE._weighted_score(F.lit(3.0 * 10 + 2.0 * 15), F.lit(25.0)) is not None
-    v = spark.range(1).select(SE._weighted_score(F.lit(60.0), F.lit(25.0))).first()[0]
-    assert math.isclose(v, 2.4)
+    # Classes 3 and 2 with lengths 10 and 15: (3 * 10 + 2 * 15) / 25 = 2.4; no sentence gives 2.0.
+    v, empty = spark.range(1).select(
+        SE._weighted_score(F.lit(3.0 * 10 + 2.0 * 15), F.lit(25.0)),
+        SE._weighted_score(F.lit(0.0), F.lit(0.0)),
+    ).first()
+    assert math.isclose(v, 2.4) and empty == 2.0
 
 
 def test_sentiment_label(spark):

@@ -5,7 +5,8 @@
     trend-batch  --tables DIR --output PATH [--topics LIST] [--reset-output]
     ingest       --feed PATH --output PATH (--keywords LIST | --keywords-table PATH)
 
-The session comes from the environment (``spark-submit`` settings).
+The session comes from the environment (``spark-submit`` settings); Spark's
+web UI stays off unless ``--ui`` is given before the job name.
 """
 
 from __future__ import annotations
@@ -39,11 +40,16 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--keywords", default=None)
     i.add_argument("--keywords-table", default=None)
 
+    p.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = p.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"trendlab-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"trendlab-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     if args.job == "trend-stream":
         from trendlab.operators.sentiment import Lexicon
         from trendlab.sources.tables import read_sentiment_lexicon

@@ -25,18 +25,23 @@ _local_roots: dict[str, str] = {}
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; a local one if unset."""
-    root = spark.sparkContext.getConf().get(SETTING, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # sessions without a local SparkContext (Spark Connect)
+    root = sc.getConf().get(SETTING, None) if sc is not None else None
     if not root:
         try:
             root = spark.conf.get(SETTING, None)
         except Exception:
             root = None
     if not root:
-        app = spark.sparkContext.applicationId
+        app = sc.applicationId if sc is not None else "session"
         if app not in _local_roots:
             _local_roots[app] = tempfile.mkdtemp(prefix="trendlab-checkpoints-")
             _log.warning("%s is not set; using local folder %s", SETTING, _local_roots[app])
-            spark.sparkContext.setCheckpointDir(_local_roots[app])
+            if sc is not None:
+                sc.setCheckpointDir(_local_roots[app])
         root = _local_roots[app]
     return root.rstrip("/")
 

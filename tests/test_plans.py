@@ -50,3 +50,19 @@ def test_results_table_filters_are_pushed(spark, sf0001, tmp_path):
     fmt = formatted(spark, usa)
     assert re.search(r"PushedFilters: \[.*EqualTo\(country,USA\)", fmt)
     assert usa.count() == SV.country_trends(batch.trend_momentum_batch(spark, sf0001), "USA").count()
+
+
+def test_spread_only_small_split_scans(spark, tmp_path):
+    from trendlab.sources.tables import spread_by_key
+
+    cores = spark.sparkContext.defaultParallelism
+    one = str(tmp_path / "one")
+    many = str(tmp_path / "many")
+    spark.range(1000).coalesce(1).write.parquet(one)
+    spark.range(1000).repartition(cores * 2).write.parquet(many)
+    small = spread_by_key(spark.read.parquet(one), ["id"])
+    big_scan = spark.read.parquet(many)
+    big = spread_by_key(big_scan, ["id"])
+    assert "hashpartitioning(id" in plan_text(small).replace(" ", "")
+    assert big is big_scan
+    assert small.count() == 1000

@@ -1,0 +1 @@
+"""Column -> Column building blocks: text handling and trend scoring."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps of the ingest, trend and report jobs."""

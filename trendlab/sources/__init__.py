@@ -1,0 +1 @@
+"""Readers of the job's tables with declared schemas."""

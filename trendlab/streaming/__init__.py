@@ -1,0 +1 @@
+"""The jobs on Structured Streaming: sources, per-key state and runners."""

@@ -17,8 +17,16 @@ from trendlab.schema import CELL_KEY, TREND_COLUMNS, TREND_RESULT
 
 
 def to_result_schema(df: DataFrame) -> DataFrame:
-    """Select and cast the nine result columns in their fixed order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TREND_RESULT.fields])
+    """Select and cast the nine result columns in their fixed order, all nullable.
+
+    ``when(c IS NOT NULL, c)`` keeps every value and declares the column
+    nullable, as the result schema does.
+    """
+    cols = []
+    for f in TREND_RESULT.fields:
+        c = F.col(f.name).cast(f.dataType)
+        cols.append(F.when(c.isNotNull(), c).alias(f.name))
+    return df.select(*cols)
 
 
 def trend_rows(cells: DataFrame, clamp_frequency: bool = False) -> DataFrame:

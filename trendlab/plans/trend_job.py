@@ -71,7 +71,10 @@ def write_results(rows: DataFrame, path: str, reset_output: bool = False) -> Non
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    return TR.to_result_schema(spark.read.parquet(path))
+    """The results table with its declared schema; filters on it reach the scan."""
+    from trendlab.schema import TREND_COLUMNS, TREND_RESULT
+
+    return spark.read.schema(TREND_RESULT).parquet(path).select(*TREND_COLUMNS)
 
 
 def run_trend_job(

@@ -1,11 +1,6 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

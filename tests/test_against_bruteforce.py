@@ -10,7 +10,7 @@ import os
 import pytest
 
 import bruteforce as BF
-from conftest import data_dir
+from table_folders import data_dir
 from trendlab.plans import batch
 
 SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])

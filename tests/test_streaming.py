@@ -150,7 +150,7 @@ def test_publish_stream_survives_restart(spark, sf0001, tmp_path):
             os.link(f, dst)
             os.utime(dst, (base + files.index(f), base + files.index(f)))
         posts = SRC.feed_file_stream(spark, staging)
-        jobs.run_stream(jobs.publish_stream(posts, t.track_keywords()), out, cp)
+        jobs.run_stream(posts, out, cp, writer=jobs.publish_writer(out, t.track_keywords()))
     got = jobs.read_stream_output(spark, out, jobs._PUBLISHED).select("post_id", "key", "value")
     want = batch.publish_posts(spark, sf0001).select("post_id", "key", "value")
     assert got.count() == got.select("post_id").distinct().count()

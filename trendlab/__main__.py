@@ -20,10 +20,9 @@ def main(argv: list[str] | None = None) -> None:
 
     s = sub.add_parser("trend-stream", help="streaming trend job from Kafka")
     s.add_argument("topics", help="comma-separated topic list")
-    s.add_argument("--bootstrap", required=True)
-    s.add_argument("--lexicon", required=True)
-    s.add_argument("--output", required=True)
-    s.add_argument("--checkpoint", required=True)
+    for name in ("bootstrap", "lexicon", "output", "checkpoint"):
+        s.add_argument(f"--{name}", default=None, help=f"default: the session's setting spark.trendlab.{name}")
+    s.add_argument("--reset-output", action="store_true", help="empty the results table first")
     s.add_argument("--earliest", action="store_true", help="start at the earliest offsets")
     s.add_argument("--watermark", default="60 seconds")
     s.add_argument("--max-offsets", type=int, default=None, help="cap of records per trigger")
@@ -56,6 +55,9 @@ def main(argv: list[str] | None = None) -> None:
         from trendlab.streaming import jobs
         from trendlab.streaming.sources import topic_stream
 
+        for name in ("bootstrap", "lexicon", "output", "checkpoint"):
+            if getattr(args, name) is None:
+                setattr(args, name, spark.conf.get(f"spark.trendlab.{name}"))
         raw = topic_stream(
             spark,
             args.bootstrap,
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
             args.max_offsets,
         )
         lexicon = Lexicon(read_sentiment_lexicon(spark, args.lexicon))
-        q = jobs.run_trend_stream(spark, raw, lexicon, args.output, args.checkpoint, watermark=args.watermark)
+        q = jobs.run_trend_stream(spark, raw, lexicon, args.output, args.checkpoint, watermark=args.watermark, reset_output=args.reset_output)
         q.awaitTermination()
     elif args.job == "trend-batch":
         from trendlab.plans import trend_job

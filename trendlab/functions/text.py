@@ -85,7 +85,7 @@ def message_parts(value) -> Column:
 # A value is kept when the text after its first separator is not empty and
 # not only more separators: exactly when splitting on the separator and
 # dropping trailing empty pieces leaves two or more pieces.
-_KEPT = r"(?s)^.*?\Q /TLOC/ \E(?!(?:\Q /TLOC/ \E)*$)"
+_KEPT = r"(?s)^.*?\Q /TLOC/ \E(?!(?:\Q /TLOC/ \E)*\z)"
 
 
 def message_is_kept(value) -> Column:
@@ -120,7 +120,7 @@ def normalize_hashtag(raw) -> Column:
 
 def _country_pieces(loc: Column) -> Column:
     # Pieces of the location split on ',' after trailing empty pieces are dropped.
-    return F.split(F.regexp_replace(loc, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(loc, r",+\z", ""), ",", -1)
 
 
 def _country_tail(pieces: Column) -> Column:

@@ -50,12 +50,12 @@ def distinct_message_facts(
 ) -> DataFrame:
     """``message_facts`` of the distinct kept records of decoded ``records``.
 
-    With the in-row lexicon the facts are computed before copies are removed
+    With an in-row lexicon or a scorer, and on streams, the facts are computed before copies are removed
     (narrow work, smaller shuffle); with the join form the copies are removed
     first, as that form groups by record.
     """
     kept = M.kept_messages(records)
-    if lexicon.inline:
+    if records.isStreaming or getattr(lexicon, "inline", True):
         return dedup(message_facts(kept, lexicon))
     return message_facts(dedup(kept), lexicon)
 

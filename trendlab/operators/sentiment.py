@@ -129,6 +129,26 @@ class Lexicon:
             lambda a: _weighted_score(a["num"].cast("double"), a["den"].cast("double")),
         )
 
+    def row_score(self, cleaned: Column) -> Column:
+        """Message score for a lexicon of any size, without a join: for streams.
+
+        Sentences and words are split on the JVM; their valences are looked up
+        in Python, in a table that goes to every worker once.
+        """
+        valences = {r["token"]: r["valence"] for r in self.entries.where("valence <> 0").toLocalIterator()}
+
+        @pandas_udf("double")
+        def score(words: pd.Series, lengths: pd.Series) -> pd.Series:
+            out = []
+            for sentences, weights in zip(words, lengths):
+                classes = [max(0, min(4, 2 + sum(valences.get(w, 0) for w in s))) for s in sentences]
+                total = sum(int(n) for n in weights)
+                out.append(sum(c * int(n) for c, n in zip(classes, weights)) / total if total else S.NEUTRAL_SENTIMENT)
+            return pd.Series(out, dtype="float64")
+
+        sentences = T.sentences(cleaned)
+        return score(F.transform(sentences, T.words), F.transform(sentences, F.char_length))
+
     # ---- join form ---------------------------------------------------------
     def lookup_side(self) -> DataFrame:
         if self.size <= MAX_BROADCAST_LEXICON:
@@ -173,8 +193,13 @@ def message_sentiment(kept: DataFrame, lexicon: Lexicon, keys: list[str]) -> Dat
     """Adds ``sentiment`` (0..4) and ``sentiment_type`` to every kept message.
 
     The score is computed once per message, before any explode of its tags.
+    ``lexicon`` may also be a scorer from :func:`model_scorer`.
     """
-    if lexicon.inline:
+    if not isinstance(lexicon, Lexicon):
+        return message_sentiment_with_model(kept, lexicon, keys)
+    if not lexicon.inline and kept.isStreaming:
+        scored = kept.withColumn("sentiment", lexicon.row_score(T.clean_text("text")))
+    elif lexicon.inline:
         scored = kept.withColumn("sentiment", lexicon.message_score(T.clean_text("text")))
     else:
         cleaned = kept.select(*keys, T.clean_text("text").alias("cleaned"))

@@ -8,6 +8,7 @@ Kafka topic), and reports how many were sent and the hourly send rate.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,17 @@ def run_ingest_job(
 
     Messages go to ``output_path`` as parquet, or to Kafka ``topic`` when
     ``bootstrap_servers`` is given. The qualifying posts are written once
-    to ``output_path`` and the report is computed from what was written.
+    to a new folder ``output_path/run=<id>``, beside those of earlier runs,
+    and the report is computed from what this run wrote.
     """
     if keywords is None and keywords_path is None:
         raise ValueError("give keywords or keywords_path")
     posts = tables.read_feed_posts(spark, feed_path)
     kw = keywords if keywords is not None else tables.read_track_keywords(spark, keywords_path)
     qualifying = I.qualifying_posts(posts, kw, lang)
-    qualifying.write.mode("overwrite").parquet(output_path)
-    written = spark.read.parquet(output_path)
+    run_path = f"{output_path}/run={uuid.uuid4().hex}"
+    qualifying.write.parquet(run_path)
+    written = spark.read.parquet(run_path)
     if bootstrap_servers and topic:
         I.write_to_topic(written, bootstrap_servers, topic)
     sent = written.agg(F.count(F.lit(1))).first()[0]

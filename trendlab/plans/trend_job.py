@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlab.operators import observations as O
 from trendlab.operators import serve
@@ -62,19 +63,26 @@ def write_results(rows: DataFrame, path: str, reset_output: bool = False) -> Non
     are appended to what is there. The table is partitioned by hour of the
     window end, so readers filtering on recent windows prune files.
     """
-    from pyspark.sql import functions as F
-
     out = TR.to_result_schema(rows).withColumn(
         "hour", (F.col("timestamp") / 3600).cast("long") * 3600
     )
-    out.write.mode("overwrite" if reset_output else "append").partitionBy("hour").parquet(path)
+    # Rows of an hour meet in few tasks, which write few files; a reset empties the whole table
+    # also where the session overwrites single partitions only.
+    writer = out.hint("rebalance", "hour").write.mode("overwrite" if reset_output else "append")
+    writer.option("partitionOverwriteMode", "static").partitionBy("hour").parquet(path)
+
 
+def read_results(spark: SparkSession, path: str, since: int | None = None) -> DataFrame:
+    """The results table with its declared schema; filters on it reach the scan.
 
-def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """The results table with its declared schema; filters on it reach the scan."""
+    ``since`` keeps rows with ``timestamp >= since`` and reads only the folders of those hours.
+    """
     from trendlab.schema import TREND_COLUMNS, TREND_RESULT
 
-    return spark.read.schema(TREND_RESULT).parquet(path).select(*TREND_COLUMNS)
+    rows = spark.read.schema(TREND_RESULT).parquet(path)
+    if since is not None:
+        rows = rows.where((F.col("hour") >= since // 3600 * 3600) & (F.col("timestamp") >= since))
+    return rows.select(*TREND_COLUMNS)
 
 
 def run_trend_job(

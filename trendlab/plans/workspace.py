@@ -35,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get(SETTING, None)
         except Exception:
             root = None
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
         app = sc.applicationId if sc is not None else "session"
         if app not in _local_roots:

@@ -21,11 +21,13 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab import schema
 from trendlab.functions import scoring as S
+from trendlab.functions import text as T
 from trendlab.operators import ingest as I
 from trendlab.operators import messages as M
 from trendlab.operators import observations as O
@@ -112,23 +114,6 @@ def dedup_trend_stream(rows: DataFrame, event_time: str = "event_time", delay: s
     return rows.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(CELL_KEY)
 
 
-def publish_stream(posts: DataFrame, keywords, lang: str = "en", delay: str = "1 hour") -> DataFrame:
-    """Messages to publish from a feed stream, each post once.
-
-    Copies of a post carry its arrival time, so de-duplication is keyed by
-    (post id, arrival time) under a watermark on arrival: a copy delivered
-    later than the delay is behind the watermark and dropped, and the state
-    stays bounded.
-    """
-    q = I.qualifying_posts(
-        posts.withWatermark("received_at", delay),
-        keywords,
-        lang,
-        dedup=lambda df: df.dropDuplicates(["post_id", "received_at"]),
-    )
-    return q.select("post_id", "key", "value", "created_at", "received_at")
-
-
 # ---- running ----------------------------------------------------------------------
 
 
@@ -209,17 +194,46 @@ def _cores(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def read_stream_output(spark: SparkSession, output_path: str, struct) -> DataFrame:
-    """All batches written by an idempotent sink, as one DataFrame."""
-    from pyspark.errors import AnalysisException
+def read_stream_output(spark: SparkSession, output_path: str, struct, may_be_missing: bool = False) -> DataFrame:
+    """All batches written by an idempotent sink, as one DataFrame.
 
+    A stream without any input writes no batch and so makes no folder;
+    ``may_be_missing`` reads that as an empty table instead of an error.
+    """
     try:
         df = spark.read.parquet(output_path)
-    except AnalysisException:
-        return spark.createDataFrame([], struct)
+    except AnalysisException as error:
+        if may_be_missing and error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], struct)
+        raise
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
+def publish_writer(path: str, keywords: DataFrame | str, lang: str = "en") -> BatchWriter:
+    """A ``foreachBatch`` function that publishes the qualifying posts of a feed, each once.
+
+    Copies of a post carry its arrival time. So each micro-batch is compared
+    with what earlier ones published for the same arrival hours, whatever the
+    order in which posts come: no first delivery is ever too late, and no
+    state has to be kept. Keyword lists of any size work, as each micro-batch
+    is an ordinary table.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        posts = I.qualifying_posts(batch, keywords, lang).select("post_id", "key", "value", "created_at", "received_at")
+        posts = posts.withColumn("hour", T.hour_start("received_at")).persist()
+        try:
+            first, last = posts.agg(F.min("hour"), F.max("hour")).first()
+            earlier = read_stream_output(batch.sparkSession, path, _PUBLISHED_BY_HOUR, may_be_missing=True)
+            known = earlier.where((F.col("batch_id") < batch_id) & F.col("hour").between(first, last)).select("hour", "post_id", "received_at")
+            new = posts.join(known, ["hour", "post_id", "received_at"], "left_anti")
+            new.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            posts.unpersist()
+
+    return write
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Per-key state of the trend stream needs the RocksDB state store."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -230,10 +244,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 # ---- jobs over a folder of tables ---------------------------------------------------
 
 
-def _run_to_end(spark: SparkSession, name: str, df: DataFrame, struct) -> DataFrame:
-    run = new_run_dir(spark, name)
-    run_stream(df, f"{run}/output", f"{run}/checkpoint")
-    return read_stream_output(spark, f"{run}/output", struct)
+def _run_to_end(
+    spark: SparkSession, name: str, df: DataFrame, struct, run_dir: str | None = None, writer: Callable[[str], BatchWriter] = idempotent_parquet_writer
+) -> DataFrame:
+    """Process what input there is; a second run with the same ``run_dir`` goes on where the first one stopped."""
+    run = run_dir or new_run_dir(spark, name)
+    run_stream(df, f"{run}/output", f"{run}/checkpoint", writer=writer(f"{run}/output"))
+    return read_stream_output(spark, f"{run}/output", struct, may_be_missing=True)
 
 
 _CELLS = schema.StructType(
@@ -254,38 +271,41 @@ _PUBLISHED = schema.StructType(
         schema.StructField("received_at", schema.TimestampType()),
     ]
 )
+_PUBLISHED_BY_HOUR = schema.StructType(
+    [*_PUBLISHED.fields, schema.StructField("hour", schema.LongType()), schema.StructField("batch_id", schema.LongType())]
+)
 
 
-def stream_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_message_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Records per closed 15-second interval, counted on the topic table read as a stream."""
     raw = SRC.topic_file_stream(spark, Tables(spark, tables_dir).path("topic_messages"))
-    return _run_to_end(spark, "message-counts", stream_message_counts_plan(raw), _COUNTS)
+    return _run_to_end(spark, "message-counts", stream_message_counts_plan(raw), _COUNTS, run_dir)
 
 
-def stream_sliding_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sliding_cells(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Sliding-window cells of the topic table read as a stream, one per closed window."""
     t = Tables(spark, tables_dir)
     raw = SRC.topic_file_stream(spark, t.path("topic_messages"))
     cells = stream_cells(raw, Lexicon(t.sentiment_lexicon()))
-    return _run_to_end(spark, "sliding-cells", cells, _CELLS)
+    return _run_to_end(spark, "sliding-cells", cells, _CELLS, run_dir)
 
 
-def stream_velocity_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_velocity_state(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Velocity and momentum of the emitted cells, kept as per-key state."""
     use_rocksdb_state(spark)
     t = Tables(spark, tables_dir)
     raw = SRC.topic_file_stream(spark, t.path("topic_messages"))
     vm = with_stream_velocity(stream_cells(raw, Lexicon(t.sentiment_lexicon())))
-    return _run_to_end(spark, "velocity-state", vm.select(*[f.name for f in _VM.fields]), _VM)
+    return _run_to_end(spark, "velocity-state", vm.select(*[f.name for f in _VM.fields]), _VM, run_dir)
 
 
-def trend_momentum_stream(spark: SparkSession, tables_dir: str, topics=None, max_files_per_trigger=None) -> DataFrame:
+def trend_momentum_stream(spark: SparkSession, tables_dir: str, topics=None, max_files_per_trigger=None, run_dir: str | None = None) -> DataFrame:
     """The trend job on the topic table read as a stream."""
     use_rocksdb_state(spark)
     t = Tables(spark, tables_dir)
     raw = SRC.topic_file_stream(spark, t.path("topic_messages"), max_files_per_trigger)
     rows = stream_trend_rows(raw, Lexicon(t.sentiment_lexicon()), topics)
-    return _run_to_end(spark, "trend-stream", rows, schema.TREND_RESULT)
+    return _run_to_end(spark, "trend-stream", rows, schema.TREND_RESULT, run_dir)
 
 
 def run_trend_stream(
@@ -301,21 +321,27 @@ def run_trend_stream(
     trigger_seconds: int = TRIGGER_SECONDS,
     files_per_batch: int | None = None,
     show_top: bool = True,
+    reset_output: bool = False,
 ):
     """Start the streaming trend job on ``raw`` (e.g. ``topic_stream``), writing trend rows.
 
+    ``lexicon`` may also be a scorer from ``sentiment.model_scorer``.
+    ``reset_output`` empties the results table first.
+
     Every ``trigger_seconds`` the closed windows are scored, written to
     ``output_path/batch_id=<n>`` and the batch's best rows are printed.
     """
     use_rocksdb_state(spark)
+    if reset_output:
+        spark.createDataFrame([], schema.TREND_RESULT).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(output_path)
     rows = stream_trend_rows(raw, lexicon, topics, watermark, ttl_ms=ttl_ms)
     writer = idempotent_parquet_writer(output_path, files_per_batch, show_top)
     return run_stream(rows, output_path, checkpoint_path, available_now, trigger_seconds, writer=writer)
 
 
-def publish_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_posts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The ingest job on the feed table read as a stream; each qualifying post once."""
     t = Tables(spark, tables_dir)
     posts = SRC.feed_file_stream(spark, t.path("feed_posts"))
-    out = _run_to_end(spark, "publish-stream", publish_stream(posts, t.track_keywords()), _PUBLISHED)
+    out = _run_to_end(spark, "publish-stream", posts, _PUBLISHED, run_dir, lambda path: publish_writer(path, t.track_keywords()))
     return out.select("post_id", "key", "value", "created_at")

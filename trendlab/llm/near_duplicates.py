@@ -12,11 +12,13 @@ each time leaving one component out, and all pairs under that distance meet
 under a common key. At similarity 0.75 a pair exceeds the distance, or fails
 to meet all the same, less than twice in a million.
 
-Pairs are never listed within a key. First all documents of a key are
-compared with one of them, which joins groups of copies into components.
-Then only those outside that component are compared with the others of their
-key, after sizes and bit sketches have ruled out most. Each link is confirmed
-on the full sets.
+The pairs of a key are not listed. First all documents of a key are compared
+with a few of them, which joins groups of copies into components. Then only
+documents outside the component of their key's first one are compared with
+the others. A parity sketch rules out nearly all pairs below the similarity:
+it has one bit per hash value, flipped by every shingle with that value, so
+that two sketches differ in no more bits than the sets differ in shingles.
+Each link is confirmed on the full sets.
 
 Nulls and odd rows: texts without words are linked with nothing; with fewer
 than five words, the whole sequence is the one shingle. A document without id
@@ -44,13 +46,14 @@ SHINGLE = 5
 SIMILARITY = 75
 #: Chunks of a signature, and components of a chunk.
 CHUNKS, CHUNK = 10, 4
-#: One-bit components of the sketch that rules out pairs before their texts are compared.
-SKETCH_BITS = 128
-#: Most bits in which sketches of linked documents differ: 16 are expected at the least similarity, with a deviation of 3.7.
-SKETCH_DISTANCE = 34
+#: Documents of a key that all others of the key are compared with first.
+LEADERS = 8
+#: Bits of a parity sketch, in 64-bit words.
+SKETCH_WORDS = 16
 
-_FACTORS = np.random.default_rng(17).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SKETCH = "doc_id long, row_id long, n_shingles long, node long, keys array<long>, sketch_a long, sketch_b long"
+_FACTORS = np.random.default_rng(17).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WORDS = [f"s{i}" for i in range(SKETCH_WORDS)]
+_SIGNED = ["doc_id long", "row_id long", "n_shingles long", "node long", "keys array<long>", *(f"{w} long" for w in _WORDS)]
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -71,7 +74,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest shingle under each permutation; multiplying by an odd number permutes the hashes."""
-    least = np.full(SKETCH_BITS, 2**64 - 1, dtype=np.uint64)
+    least = np.full(len(_FACTORS), 2**64 - 1, dtype=np.uint64)
     for a in range(0, len(shingles), 2048):
         np.minimum(least, (shingles[a : a + 2048, None] * _FACTORS).min(axis=0), out=least)
     return least
@@ -79,29 +82,29 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 def _keys(minima: np.ndarray) -> np.ndarray:
     """Index keys of a signature: each chunk with one component left out."""
-    chunks = mixed(minima[: CHUNKS * CHUNK]).reshape(CHUNKS, CHUNK) * np.arange(1, 2 * CHUNK, 2, dtype=np.uint64)
+    chunks = mixed(minima).reshape(CHUNKS, CHUNK) * np.arange(1, 2 * CHUNK, 2, dtype=np.uint64)
     left_out = chunks.sum(axis=1, dtype=np.uint64, keepdims=True) - chunks
     return mixed(left_out + np.arange(CHUNKS * CHUNK, dtype=np.uint64).reshape(CHUNKS, CHUNK)).ravel()
 
 
+def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bit k tells whether an odd number of shingles has the hash value k."""
+    counts = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, nodes, keys, sketches = [], [], [], []
         for _, part in text_slices(batch.column(1)):
             for shingles in shingle_sets(part):
                 sizes.append(len(shingles))
-                if len(shingles):
-                    minima = _minima(shingles)
-                    nodes.append(_set_id(shingles))
-                    keys.append(_keys(minima).view(np.int64))
-                    sketches.append(np.packbits(((mixed(minima) >> np.uint64(40)) & np.uint64(1)).astype(np.uint8)).view(np.int64))
-                else:
-                    nodes.append(None)
-                    keys.append(None)
-                    sketches.append((None, None))
-        columns = [sizes, nodes, keys, [s[0] for s in sketches], [s[1] for s in sketches]]
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], [f.split()[0] for f in _SKETCH.split(", ")])
+                nodes.append(_set_id(shingles) if len(shingles) else None)
+                keys.append(_keys(_minima(shingles)).view(np.int64) if len(shingles) else None)
+                sketches.append(_parity_sketch(shingles))
+        columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+        words = np.array(sketches, dtype=np.int64).reshape(-1, SKETCH_WORDS).T
+        yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, words)], [f.split()[0] for f in _SIGNED])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,17 +119,24 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _may_be_linked(one: str, other: str) -> Column:
-    """Whether sizes and sketches allow the least similarity."""
-    a, b = (lambda c, side=side: F.col(f"{side}.{c}") for side in (one, other))
-    distance = F.bit_count(a("sketch_a").bitwiseXOR(b("sketch_a"))) + F.bit_count(a("sketch_b").bitwiseXOR(b("sketch_b")))
-    sizes = F.least(a("n_shingles"), b("n_shingles")) * 100 >= F.greatest(a("n_shingles"), b("n_shingles")) * SIMILARITY
-    return sizes & (distance <= SKETCH_DISTANCE)
-
-
 def _facts(side: str) -> Column:
     """What :func:`_may_be_linked` reads of a set, as one column."""
-    return F.struct("n_shingles", "sketch_a", "sketch_b").alias(side)
+    return F.struct("n_shingles", *_WORDS).alias(side)
+
+
+def _may_be_linked(one: str, other: str) -> Column:
+    """Whether sizes and sketches allow the least similarity.
+
+    Linked sets differ in at most a seventh of their summed sizes. Where that
+    is many shingles, some share a bit; the bits expected then, and five
+    standard deviations more, are a closer limit.
+    """
+    a, b = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    differing = (a + b) * F.lit((100 - SIMILARITY) / (100 + SIMILARITY))
+    bits = 64 * SKETCH_WORDS
+    expected = bits / 2 * (1 - F.exp(differing * (-2 / bits))) + 5 * bits**0.5 / 2
+    distance = sum((F.bit_count(F.col(f"{one}.{w}").bitwiseXOR(F.col(f"{other}.{w}"))) for w in _WORDS), F.lit(0))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY) & (distance <= F.least(differing + 1e-6, expected))
 
 
 def _confirmed_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -146,17 +156,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     marks the document that has it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row_id", F.xxhash64("doc_id", "text"))
-    signed = stored(docs.mapInArrow(_signed, _SKETCH), "signatures")
+    signed = stored(docs.mapInArrow(_signed, ", ".join(_SIGNED)), "signatures")
     entries = signed.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
     # Documents with equal sets are one node from here on.
-    sets = checkpointed(signed.where("node IS NOT NULL").groupBy("node").agg(*(F.min(c).alias(c) for c in ("row_id", "n_shingles", "sketch_a", "sketch_b"))))
+    sets = checkpointed(signed.where("node IS NOT NULL").groupBy("node").agg(*(F.min(c).alias(c) for c in ("row_id", "n_shingles", *_WORDS))))
     facts_a, facts_b = sets.select(F.col("node").alias("a"), _facts("x")), sets.select(F.col("node").alias("b"), _facts("y"))
 
-    # Every set against the first one of each of its keys.
+    # Every set against the leaders of its keys: the first set, and the first ones in other orders.
     shared = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
     members = stored(entries.join(shared, "key").distinct(), "shared-keys")
-    to_first = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = checkpointed(to_first.join(facts_b, "b").join(facts_a, "a").where(_may_be_linked("x", "y")).select("a", "b"))
+    orders = [F.min_by("node", F.xxhash64(F.lit(k), "node")) for k in range(1, LEADERS)]
+    leaders = members.groupBy("key").agg(F.array_distinct(F.array(F.min("node"), *orders)).alias("leaders")).select("key", F.explode("leaders").alias("a"))
+    led = members.select("key", F.col("node").alias("b")).join(facts_b, "b").join(leaders.join(facts_a, "a"), "key").where((F.col("a") != F.col("b")) & _may_be_linked("x", "y"))
+    pairs = checkpointed(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _confirmed_links(pairs, sets, docs)
     roots = connected_components(links)
 
@@ -171,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = grouped.where("apart").join(facts_a, F.col("node") == F.col("a")).select("key", "a", "x", F.col("root").alias("root_a"))
     others = grouped.join(facts_b, F.col("node") == F.col("b")).select("key", "b", "y", F.col("root").alias("root_b"), "apart")
     left = apart.join(others, "key").where((F.col("root_a") != F.col("root_b")) & (~F.col("apart") | (F.col("a") < F.col("b"))) & _may_be_linked("x", "y"))
-    more = checkpointed(left.select("a", "b").distinct().join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+    more = checkpointed(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         roots = connected_components(links.union(_confirmed_links(more, sets, docs)))
 

@@ -52,6 +52,8 @@ def _window_texts(words: Words) -> np.ndarray:
 def _smallest_seeds(words: Words) -> np.ndarray:
     """For each window, the smallest of the hashes of its four-word sequences."""
     least, width, span = ngram_hashes(words.hashes, SEED), WINDOW - SEED + 1, 1
+    if len(least) < width:
+        return least[:0]
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -59,9 +61,8 @@ def _smallest_seeds(words: Words) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows of a document that are filed in the same block."""
+    """The blocks in which a document's windows are filed, one row per run of neighbouring windows."""
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for at, part in text_slices(batch.column(1)):
             words = split_words(part)
             text = _window_texts(words)
@@ -69,33 +70,26 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             seeds = _smallest_seeds(words)
             begins = np.flatnonzero(np.r_[True, (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1])])
-            counts = np.diff(np.r_[begins, len(text)])
-            within = text[begins] >= 0
-            begins, counts = begins[within], counts[within]
-            owner = text[begins]
-            columns = [seeds[begins].view(np.int64), ids[at + owner].astype(np.int64), (begins - words.first[owner]).astype(np.int32), counts.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "doc_id", "start", "n"])
+            begins = begins[text[begins] >= 0]
+            ids = batch.column(0).take(pa.array(at + text[begins]))
+            yield pa.RecordBatch.from_arrays([pa.array(seeds[begins].view(np.int64)), ids], ["block", "doc_id"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the windows in a document's shared blocks."""
     for batch in batches:
-        runs = batch.column(2)
         for at, part in text_slices(batch.column(1)):
             words = split_words(part)
-            hashes, text = ngram_hashes(words.hashes, WINDOW), _window_texts(words)
-            own = runs.slice(at, len(part))
-            each = own.flatten()
-            owner = np.repeat(np.arange(len(part)), own.value_lengths().to_numpy())
-            starts, counts = (each.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            first = np.repeat(starts + words.first[owner], counts)
-            place = first + np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)
-            owner = np.repeat(owner, counts)
-            real = place < len(text)
-            place, owner = place[real], owner[real]
-            real = text[place] == owner
-            ids = batch.column(0).to_numpy()[at + owner[real]]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[place[real]].view(np.int64)), pa.array(ids)], ["window", "doc_id"])
+            text, hashes, seeds = _window_texts(words), ngram_hashes(words.hashes, WINDOW), _smallest_seeds(words)
+            places = []
+            for i, shared in enumerate(batch.column(2).slice(at, len(part))):
+                a, b = words.first[i], max(words.first[i], words.first[i + 1] - WINDOW + 1)
+                known = np.sort(shared.values.to_numpy().view(np.uint64))
+                found = np.minimum(np.searchsorted(known, seeds[a:b]), len(known) - 1)
+                places.append(a + np.flatnonzero(known[found] == seeds[a:b]))
+            place = np.concatenate(places)
+            ids = batch.column(0).take(pa.array(at + text[place]))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[place].view(np.int64)), ids], ["window", "doc_id"])
 
 
 def _factors(places: np.ndarray, sources: np.ndarray) -> list[dict]:
@@ -158,10 +152,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    filed = known.mapInArrow(_blocks, "block long, doc_id long, start int, n int")
-    shared = filed.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("block")
-    runs = filed.join(shared, "block").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    windows = stored(known.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_windows, "window long, doc_id long"), "shared-windows")
+    filed = known.mapInArrow(_blocks, "block long, doc_id long")
+    # A block that one document fills twice passes as well; its windows then find no earlier document.
+    shared = filed.groupBy("block").count().where("count > 1").select("block")
+    blocks = filed.join(shared, "block").groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
+    windows = stored(known.join(blocks, "doc_id").select("doc_id", "text", "blocks").mapInArrow(_windows, "window long, doc_id long"), "shared-windows")
     sources = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high")).where("source < high").select("window", "source")
     copied = windows.join(sources, "window").where("source < doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("window", "source")).alias("copied"))
     return docs.join(copied, "doc_id", "left").select("doc_id", "text", "copied").mapInArrow(_shortened, _SHORTENED)

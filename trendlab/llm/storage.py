@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from trendlab.plans.workspace import checkpoint_root, new_run_dir
 
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and cut from its lineage; Spark removes the files when nothing refers to them."""
     checkpoint_root(df.sparkSession)

@@ -14,6 +14,10 @@ passages around one such sequence. Blocks found in a single document are
 dropped early; only windows of the others are looked up one by one. So the
 work follows the length of the text, however often a passage repeats.
 
+A document whose whole text an earlier one has is a single factor. Only the
+first of equal texts gives windows to the index, so that groups of copies of
+any size add nothing to it.
+
 Nulls and odd rows: a null text has no words. Documents without an id neither
 give nor lose text. Rows with the same id count as one document and do not
 shorten each other. An empty table gives an empty result; further columns are
@@ -100,25 +104,31 @@ def _factors(places: np.ndarray, sources: np.ndarray) -> list[dict]:
 
 
 def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents without the words that their copied windows cover."""
+    """Documents without the words that their copied windows cover; all windows of a whole copy are copied."""
     for batch in batches:
         for at, part in text_slices(batch.column(1)):
             words = split_words(part)
             hashes, text = ngram_hashes(words.hashes, WINDOW), _window_texts(words)
             covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
             factors = []
+            originals = batch.column(3).slice(at, len(part)).to_pylist()
             for i, copies in enumerate(batch.column(2).slice(at, len(part))):
-                if not copies.is_valid:
+                a, b = words.first[i], max(words.first[i], words.first[i + 1] - WINDOW + 1)
+                if originals[i] is not None:
+                    places = np.arange(b - a)
+                    sources = np.full(b - a, originals[i])
+                elif copies.is_valid:
+                    known = copies.values.field(0).to_numpy().view(np.uint64)
+                    order = np.argsort(known)
+                    found = np.minimum(np.searchsorted(known[order], hashes[a:b]), len(known) - 1)
+                    places = np.flatnonzero(known[order][found] == hashes[a:b])
+                    sources = copies.values.field(1).to_numpy()[order][found[places]]
+                else:
                     factors.append([])
                     continue
-                known = copies.values.field(0).to_numpy().view(np.uint64)
-                order = np.argsort(known)
-                a, b = words.first[i], max(words.first[i], words.first[i + 1] - WINDOW + 1)
-                found = np.minimum(np.searchsorted(known[order], hashes[a:b]), len(known) - 1)
-                places = np.flatnonzero(known[order][found] == hashes[a:b])
                 np.add.at(covered, a + places, 1)
                 np.add.at(covered, a + places + WINDOW, -1)
-                factors.append(_factors(places, copies.values.field(1).to_numpy()[order][found[places]]))
+                factors.append(_factors(places, sources))
             kept = np.cumsum(covered[:-1]) == 0
             yield _without(batch.column(0).slice(at, len(part)), words, kept, factors)
 
@@ -144,6 +154,13 @@ def _without(ids: pa.Array, words: Words, kept: np.ndarray, factors: list[list[d
     return pa.RecordBatch.from_arrays([ids, pa.array(n_words.astype(np.int64)), pa.array(removed.astype(np.int64)), texts, spans], ["doc_id", "n_words", "n_removed", "text", "factors"])
 
 
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, original) for documents whose text an earlier document has; with several rows, all must be copies."""
+    named = docs.select("doc_id", F.xxhash64("text").alias("name"))
+    first = named.groupBy("name").agg(F.min("doc_id").alias("first"))
+    return named.join(first, "name").groupBy("doc_id").agg(F.max("first").alias("original")).where("original < doc_id")
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents without repeated passages: (doc_id, n_words, n_removed, text, factors).
 
@@ -152,14 +169,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    copies = stored(_whole_copies(known), "whole-copies")
     filed = known.mapInArrow(_blocks, "block long, doc_id long")
     # A block that one document fills twice passes as well; its windows then find no earlier document.
     shared = filed.groupBy("block").count().where("count > 1").select("block")
-    blocks = filed.join(shared, "block").groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
+    blocks = filed.join(shared, "block").groupBy("doc_id").agg(F.collect_list("block").alias("blocks")).join(copies, "doc_id", "left_anti")
     windows = stored(known.join(blocks, "doc_id").select("doc_id", "text", "blocks").mapInArrow(_windows, "window long, doc_id long"), "shared-windows")
     sources = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high")).where("source < high").select("window", "source")
     copied = windows.join(sources, "window").where("source < doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("window", "source")).alias("copied"))
-    return docs.join(copied, "doc_id", "left").select("doc_id", "text", "copied").mapInArrow(_shortened, _SHORTENED)
+    return docs.join(copied, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "copied", "original").mapInArrow(_shortened, _SHORTENED)
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

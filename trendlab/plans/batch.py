@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trendlab.functions import scoring as S
 from trendlab.functions.text import strip_control
+from trendlab.operators import authorship as A
 from trendlab.operators import ingest as I
 from trendlab.operators import messages as M
 from trendlab.operators import momentum as MO
@@ -48,6 +49,11 @@ def reference_sql(name: str) -> str:
 # ---- ingest side (feed posts) ------------------------------------------------
 
 
+def hashtag_authorship(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each hashtag's posts come from one account or from repeated texts."""
+    return A.hashtag_authorship(Tables(spark, tables_dir).feed_posts())
+
+
 def language_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English feed posts, one row per post."""
     return I.language_filter(Tables(spark, tables_dir).feed_posts(), "en")

@@ -18,8 +18,13 @@ empty result.
 from __future__ import annotations
 
 import base64
+import json
+import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,32 +40,68 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 #: Pieces packed together by one task.
 GROUP_PIECES = 100_000
+#: Characters of white space in a row from which on a text is not left to the fast encoder.
+LONG_SPACE = 100_000
 
 #: How the byte-level vocabulary splits a text before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_encoders: dict[int, object] = {}
+_encoders: dict[int, Encoder] = {}
 
 
-def _encoder(ranks: bytes):
-    """The tokenizer of a vocabulary file, built once per worker process."""
-    import tiktoken
+@dataclass(frozen=True)
+class Vocabulary:
+    """A byte-level vocabulary: its rank file (one ``base64-token rank`` per line) and its tokenizer definition."""
 
-    key = zlib.crc32(ranks)
+    ranks: bytes
+    definition: str
+
+
+class Encoder:
+    """Token ids of texts.
+
+    ``tiktoken`` is several times faster than ``tokenizers`` and gives the same
+    ids, but knows no added tokens and fails on very long white space. Texts
+    with either are encoded by ``tokenizers``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        import tiktoken
+
+        merges = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in vocabulary.ranks.splitlines())}
+        self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self._definition = vocabulary.definition
+        self._added = [token["content"] for token in json.loads(vocabulary.definition)["added_tokens"]]
+
+    @cached_property
+    def _complete(self):
+        import tokenizers
+
+        return tokenizers.Tokenizer.from_str(self._definition)
+
+    def ids(self, text: str) -> list[int]:
+        long_space = len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))
+        if long_space or any(token in text for token in self._added):
+            return self._complete.encode(text, add_special_tokens=False).ids
+        return self._fast.encode_ordinary(text)
+
+
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder of a vocabulary, built once per worker process."""
+    key = zlib.crc32(vocabulary.definition.encode(), zlib.crc32(vocabulary.ranks))
     if key not in _encoders:
-        merges = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines())}
-        _encoders[key] = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        _encoders[key] = Encoder(vocabulary)
     return _encoders[key]
 
 
-def read_vocabulary(path: str) -> bytes:
-    """Contents of a rank file (one ``base64-token rank`` per line), to be sent along with the tasks."""
-    with open(path, "rb") as file:
-        return file.read()
+def read_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a rank file and of the ``.json`` definition beside it, to be sent along with the tasks."""
+    with open(path, "rb") as ranks, open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as definition:
+        return Vocabulary(ranks.read(), definition.read())
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary: bytes, tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Pieces of the tokenized documents: (doc_id, piece, start, length, ids_crc32) and, if asked for, ``ids``.
 
     A document of more than ``tokens`` ids is cut so that all pieces but the
@@ -72,7 +113,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, tokens: int = SEQUENCE_
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_TOKEN], dtype="<u4")
+                ids = np.array([*encoder.ids(text.as_py() or ""), END_TOKEN], dtype="<u4")
                 cuts = [0, *range((len(ids) - 1) % tokens + 1, len(ids) + 1, tokens)]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     raw = ids[a:b].tobytes()
@@ -180,7 +221,7 @@ def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, group_pieces:
     return out.select(*columns, "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, vocabulary: bytes, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize, cut and pack ``docs``: one row per piece with its sequence and its place there."""
     folder = new_run_dir(docs.sparkSession, "pieces")
     tokenized_pieces(docs, vocabulary, tokens).write.parquet(folder)

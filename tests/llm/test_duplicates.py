@@ -45,6 +45,22 @@ def test_documents_without_id_follow_their_copies(spark):
     assert sorted(got, key=str) == sorted([(None, 3, False), (3, 3, True), (3, 3, True), (7, 3, False), (None, None, True)], key=str)
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, near = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(1, 61))
+    other, third = " ".join(f"x{i}" for i in range(60)), " ".join(f"y{i}" for i in range(60))
+    rows = [
+        (3, text, "a"), (None, text, "a"), (None, "a text of its own without id", "a"),  # a copy without id, and a unique text without one
+        (5, near, "a"), (5, "another text under the same id", "a"),  # one id, and only one of its texts is a copy
+        (None, other, "a"), (None, other + " x60", "a"), (None, other, "b"),  # copies without any id
+        (7, third, "a"), (7, third, "a"), (None, None, "a"), (None, "", "a"), (None, "", "a"),
+    ]
+    kept = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()]
+    of_other = [row for row in kept if row[1] and row[1].startswith(other)]
+    assert len(of_other) == 1
+    expected = [(3, text), (None, rows[2][1]), (5, rows[4][1]), (7, third), (None, None), (None, ""), (None, "")]
+    assert sorted(kept, key=str) == sorted(expected + of_other, key=str)
+
+
 def test_repeated_passages(spark):
     rows = _corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows] + [(None, rows[0][1], "x")], DOCS)

@@ -23,8 +23,9 @@ Each link is confirmed on the full sets.
 Nulls and odd rows: texts without words are linked with nothing; with fewer
 than five words, the whole sequence is the one shingle. A document without id
 belongs to the group of its copies but never represents one that has an id.
-Repeated rows belong to one group and are both kept if it is theirs. An empty
-table gives an empty result; further columns are ignored.
+Repeated rows belong to one group and are both marked as kept if it is theirs;
+:func:`without_near_duplicates` leaves a single row of each group all the same.
+An empty table gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ LEADERS = 8
 SKETCH_WORDS = 16
 
 _FACTORS = np.random.default_rng(17).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Column for the names of rows while whole documents are looked up by them.
+_ROW = "__row_id"
 _WORDS = [f"s{i}" for i in range(SKETCH_WORDS)]
 _SIGNED = ["doc_id long", "row_id long", "n_shingles long", "node long", "keys array<long>", *(f"{w} long" for w in _WORDS)]
 
@@ -149,13 +152,14 @@ def _confirmed_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> Data
     return checkpointed(both.mapInArrow(_confirmed, "a long, b long"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """The group of every document: (doc_id, n_shingles, component_id, kept).
+def _row_id() -> Column:
+    """Names a row by its id and text; only exact repeats share a name."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
-    ``component_id`` is the smallest doc_id reachable over links; ``kept``
-    marks the document that has it.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row_id", F.xxhash64("doc_id", "text"))
+
+def _rooted_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, row_id, n_shingles, root) of every row; rows of a group share the root, texts without words have none."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text", _row_id().alias("row_id"))
     signed = stored(docs.mapInArrow(_signed, ", ".join(_SIGNED)), "signatures")
     entries = signed.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
     # Documents with equal sets are one node from here on.
@@ -187,15 +191,37 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         roots = connected_components(links.union(_confirmed_links(more, sets, docs)))
 
-    grouped_docs = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = grouped_docs.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    return signed.select("doc_id", "row_id", "n_shingles", "node").join(roots, "node", "left").select("doc_id", "row_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """The group of every document: (doc_id, n_shingles, component_id, kept).
+
+    ``component_id`` is the smallest doc_id reachable over links; ``kept``
+    marks the document that has it.
+    """
+    rows = _rooted_rows(docs)
+    smallest = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
-    return grouped_docs.join(smallest, "root", "left").select(
+    return rows.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, and all documents without any."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """``docs`` with one row of each group of near duplicates, and all rows without any.
+
+    The row with the smallest id stays; one without id only where no row of the group has one.
+    """
+    rows = _rooted_rows(docs).where("root IS NOT NULL").groupBy("root", "row_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    rows = checkpointed(rows)
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"].alias("first"))
+    judged = checkpointed(rows.join(first, "root").select("row_id", (F.col("row_id") == F.col("first")).alias("stays"), "n").where("NOT stays OR n > 1"))
+    named = docs.withColumn(_ROW, _row_id())
+    name = judged["row_id"] == named[_ROW]
+    single = named.join(judged, name, "left_anti").drop(_ROW)
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return single
+    # The rows that stay and are there several times: one of each.
+    return single.unionByName(named.join(repeated, name, "left_semi").dropDuplicates([_ROW]).drop(_ROW))

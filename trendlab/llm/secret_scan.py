@@ -6,7 +6,9 @@ digits in it is a candidate: a window slides over it, the Shannon entropy of
 the characters in the window is kept up to date from their counts as one
 character enters and one leaves, and the string is a secret if some window
 reaches the limit of its character class. Strings of well-known harmless
-forms (UUIDs, placeholders, addresses of web pages) are suppressed.
+forms (UUIDs, placeholders) are suppressed. In paths and names of plain words
+only the last part can be random, so the window slides over that part alone:
+``/usr/share/some_name`` is harmless, a key behind a prefix is not.
 
 Spans count code points; the end is exclusive. A null text counts as empty;
 repeated rows are scanned alike; an empty table gives an empty result;
@@ -70,9 +72,10 @@ CANDIDATE = Form(
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r"(?i).*(?:example|sample|placeholder|changeme|dummy|xxxx).*",
-    r"/?(?:[a-z]+[/_-])+[a-z0-9]*",
     r"[A-Za-z]+[/_=-]*[0-9]{1,4}",
 )
+#: Plain words before the last part of a path or compound name. They say nothing about the last part, which is judged alone.
+LEADING_WORDS = rf"^/?(?:[a-z]{{1,{ENTROPY_WINDOW - 1}}}[/_-])+(?=[a-z0-9]*$)"
 
 
 def _located(text: Column, form: Form) -> Column:
@@ -130,10 +133,14 @@ def _is_random(body: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | body.rlike(f"^(?:{pattern})$")
-    high = F.when(allowed, F.lit(False))
-    for c in CLASSES:
-        high = high.when(F.translate(body, c.alphabet, "") == "", highest_entropy(body, c.alphabet) >= c.limit)
-    return high.otherwise(F.lit(False))
+
+    def high(part: Column) -> Column:
+        out = F.when(allowed | (F.length(part) < ENTROPY_WINDOW), F.lit(False))
+        for c in CLASSES:
+            out = out.when(F.translate(part, c.alphabet, "") == "", highest_entropy(part, c.alphabet) >= c.limit)
+        return out.otherwise(F.lit(False))
+
+    return let(F.regexp_replace(body, LEADING_WORDS, ""), high)
 
 
 def _ranked(spans: Column, rank: int) -> Column:

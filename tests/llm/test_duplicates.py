@@ -95,6 +95,22 @@ def test_near_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vector_groups(vectors).collect()} == expected
 
 
+def test_near_vectors_of_every_length(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(1000):  # pairs of near vectors, most of 8 components, some of 5, and a single longer one
+        v = rng.normal(size=5 if i % 10 == 0 else 8)
+        rows += [(2 * i, v.tolist(), 1), (2 * i + 1, (v * 3).tolist(), 1)]
+    rows.append((5000, rng.normal(size=9).tolist(), 1))
+    got = {r.vec_id: r for r in near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    units = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
+    for size in (5, 8, 9):
+        ids = [i for i, v, _ in rows if len(v) == size]
+        one = np.stack([units[i] for i in ids])
+        assert [got[i].n_links for i in ids] == ((one @ one.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert all(got[2 * i].component_id == got[2 * i + 1].component_id for i in range(1000)) and got[5000].kept
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, 45)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -12,16 +12,17 @@ stopping distance is measured: sample vectors are turned by the largest angle
 of a link in random directions, and the distance is taken that reaches nearly
 all of them.
 
-Only vectors with equal labels are compared. Equal vectors are one node, so
+Only vectors with equal labels and of equal length are compared. Each length
+has an index of its own; the vectors of a rare length share one cell and are
+all compared. Equal vectors are one node, so
 that a group of copies of any size costs no more than one vector. Cells are
 cut into blocks of bounded size, which are compared block by block; a block
 returns link counts and a spanning forest, never its pairs.
 
 Nulls and odd rows: vectors that are null, empty or zero, or hold null or
-non-finite components, and those without label, are linked with nothing, and
-so are vectors of another length than the sample's. Rows with equal ids count
-as one vector. An empty table gives an empty result; further columns are
-ignored.
+non-finite components, and those without label, are linked with nothing. Rows
+with equal ids count as one vector. An empty table gives an empty result;
+further columns are ignored.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from trendlab.llm.storage import checkpointed, stored
 
 #: Least cosine of a link.
 COSINE = 0.98
-#: Vectors that codebooks and stopping distance are fitted on.
+#: Vectors of a length that its codebooks and stopping distance are fitted on.
 SAMPLE = 8_000
 #: Most codes for each half, and vectors per cell to aim at below that.
 MOST_CODES, PER_CELL = 128, 200
@@ -61,7 +62,7 @@ def _squares(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
 def _codebook(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """k-means centres of the points."""
     codes = points[np.random.default_rng(1).choice(len(points), k, replace=False)]
-    for _ in range(rounds):
+    for _ in range(rounds if points.shape[1] else 0):
         nearest = _squares(points, codes).argmin(axis=1)
         counts = np.bincount(nearest, minlength=k)
         sums = np.stack([np.bincount(nearest, points[:, d], k) for d in range(points.shape[1])], axis=1)
@@ -130,21 +131,32 @@ def fit_index(sample: np.ndarray, rows: int) -> MultiIndex:
     return MultiIndex(index.codes, float(np.quantile(needed, min(RECALL, 1.0)) * 1.5 + 1e-9))
 
 
-def _filed(index: MultiIndex):
-    """Each vector as a member of its cell, and as a query of every cell it visits."""
+def _filed(indexes: dict[int, tuple[int, MultiIndex]]):
+    """Each vector as a member of its cell, and as a query of every cell it visits.
+
+    ``indexes`` holds the first cell number and the index of each length that
+    has one. Vectors of another length are in the cell with the negative length.
+    """
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
-                units = _units(np.stack(batch.column(2).to_numpy(zero_copy_only=False)).astype(np.float64))
-                rows, cells = [np.arange(len(units))], [index.cells(units)]
-                for vectors, visited in index.visited(units):
-                    rows.append(vectors)
-                    cells.append(visited)
-                at, query = np.concatenate(rows), np.repeat([False, True], [len(units), sum(map(len, rows[1:]))])
-                columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(np.concatenate(cells).astype(np.int32)), pa.array(query)]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "label", "cell", "query"])
+                vectors = batch.column(2).to_numpy(zero_copy_only=False)
+                sizes = np.array([len(v) for v in vectors])
+                for size in np.unique(sizes).tolist():
+                    own = np.flatnonzero(sizes == size)
+                    if size in indexes:
+                        first, index = indexes[size]
+                        units = _units(np.stack(vectors[own]).astype(np.float64))
+                        visits = [(np.arange(len(own)), index.cells(units)), *index.visited(units)]
+                    else:
+                        first, visits = 0, [(np.arange(len(own)), np.full(len(own), -size))] * 2
+                    at, cells = (np.concatenate(x) for x in zip(*visits))
+                    query = np.arange(len(at)) >= len(own)
+                    rows = pa.array(own[at])
+                    columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((first + cells).astype(np.int32)), pa.array(query)]
+                    yield pa.RecordBatch.from_arrays(columns, ["node", "label", "cell", "query"])
 
     return filed
 
@@ -194,19 +206,11 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").withColumn("node", F.xxhash64("label", "embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(F.col("label").isNotNull() & F.col("embedding").isNotNull() & sound)
-    sample = [r["embedding"] for r in usable.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()]
-    size = max(map(len, sample), default=0)
-    usable = usable.where(F.size("embedding") == size)
     nodes = stored(usable.groupBy("label", "embedding").agg(F.countDistinct("vec_id").alias("copies"), F.first("node").alias("node")), "vectors")
-    links = None
-    if size:
-        index = fit_index(np.array([v for v in sample if len(v) == size], dtype=np.float64), nodes.count())
-        links = _links(nodes, index)
-        roots = connected_components(links.select("a", "b"))
-        counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("found"))
-        vectors = vectors.join(counts, "node", "left").join(roots, "node", "left")
-    else:
-        vectors = vectors.select("*", F.lit(None).cast("long").alias("found"), F.lit(None).cast("long").alias("root"))
+    links = _links(nodes, _fitted_indexes(usable, nodes))
+    roots = connected_components(links.select("a", "b"))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("found"))
+    vectors = vectors.join(counts, "node", "left").join(roots, "node", "left")
     # Equal vectors are linked also where no other vector is: every usable vector finds itself and its copies.
     root = F.when(F.col("found").isNotNull(), F.coalesce("root", "node"))
     vectors = vectors.withColumn("root", root)
@@ -217,10 +221,22 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _links(nodes: DataFrame, index: MultiIndex) -> DataFrame:
+def _fitted_indexes(usable: DataFrame, nodes: DataFrame) -> dict[int, tuple[int, MultiIndex]]:
+    """First cell number and index for each length with enough vectors for more than one code per half."""
+    size, indexes, first = F.size("embedding"), {}, 0
+    common = nodes.groupBy(size.alias("size")).agg(F.count("*").alias("n")).where(F.col("n") >= 4 * PER_CELL)
+    for length, n in sorted(map(tuple, common.collect())):
+        sample = usable.where(size == length).select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()
+        index = fit_index(np.array([r["embedding"] for r in sample], dtype=np.float64), n)
+        indexes[length] = first, index
+        first += len(index.codes[0]) * len(index.codes[1])
+    return indexes
+
+
+def _links(nodes: DataFrame, indexes: dict[int, tuple[int, MultiIndex]]) -> DataFrame:
     """(a, b, n) from all blocks: a is connected with b; n is the number of links of query a in the block."""
     label = nodes.schema["label"].dataType.simpleString()
-    filed = stored(nodes.select("node", "label", "embedding").mapInArrow(_filed(index), f"node long, label {label}, cell int, query boolean"), "cells")
+    filed = stored(nodes.select("node", "label", "embedding").mapInArrow(_filed(indexes), f"node long, label {label}, cell int, query boolean"), "cells")
     # Large cells are cut on both sides; every part of the one side meets every part of the other.
     sizes = filed.groupBy("label", "cell").agg(
         F.ceil(F.count_if("query") / BLOCK).cast("int").alias("query_parts"), F.ceil(F.count_if(~F.col("query")) / BLOCK).cast("int").alias("member_parts")

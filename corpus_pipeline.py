@@ -16,8 +16,10 @@ from trendlab.llm.storage import stored
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go. A missing ``lang`` is filled in."""
+    """Documents with letters in their text. A missing ``lang`` is filled in if there are labelled documents to learn from."""
     model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     told = language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -34,7 +34,7 @@ from trendlab.llm.word_arrays import mixed, text_slices
 BUCKETS = 1 << 16
 #: Lengths of the n-grams in characters.
 NGRAMS = (1, 2, 3)
-#: Most documents per language that the weights are learned from; document frequencies use all.
+#: Documents per language that the weights are learned from; document frequencies use all.
 SAMPLE_PER_LANGUAGE = 600
 #: Shares of n-grams are small numbers; scaled, they suit the usual learning rates.
 _SCALE = 20.0
@@ -154,9 +154,18 @@ class LanguageModel:
         return softmax(total / np.maximum(n, 1)[:, None])
 
 
+def drawn(labelled: DataFrame, per_language: dict[str, int], sample: int) -> DataFrame:
+    """About ``sample`` documents of each language. Copies of a text are drawn one by one, so that a large group of them cannot come whole."""
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    share: Column = F.lit(0.0)
+    for lang, count in per_language.items():
+        share = F.when(F.col("lang") == lang, F.lit(min(1.0, sample / count))).otherwise(share)
+    return labelled.where(draw < share)
+
+
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, epochs: int = 8) -> LanguageModel:
-    """Learn from the (text, lang) of ``labelled``; at most ``sample`` documents per language fit the weights."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    """Learn from the (doc_id, text, lang) of ``labelled``; about ``sample`` documents per language fit the weights."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     per_language = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(per_language)
     if not languages:
@@ -164,11 +173,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, epoc
     found, n = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + found)) + 1
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share: Column = F.lit(0.0)
-    for lang, count in per_language.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, sample / count))).otherwise(share)
-    chosen = labelled.where(draw < share).select("lang", "text")
+    chosen = drawn(labelled, per_language, sample).select("lang", "text")
     rows = chosen.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toPandas()
     rows = rows.sample(frac=1.0, random_state=5, ignore_index=True) if len(rows) else rows
     examples = []

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import language_id, mixing, near_duplicates, near_vectors, packing, quality, repeated_text, secret_scan, toxicity
+from trendlab.llm import (
+    filter_audit,
+    language_id,
+    lexical_search,
+    mixing,
+    multi_length,
+    near_duplicates,
+    near_vectors,
+    packing,
+    quality,
+    repeated_text,
+    secret_scan,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -65,3 +78,23 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets found in every document."""
     return secret_scan.secret_report(table(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each quality filter removes per source, in every order of application."""
+    return filter_audit.audit(filter_audit.filter_failures(table(spark, tables, "documents"), table(spark, tables, "labels")))
+
+
+def documents_by_length(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of several lengths."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as definition:
+        pieces = multi_length.pack_by_length(table(spark, tables, "documents"), definition.read())
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select(
+        "doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step"
+    )
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.best_matches(table(spark, tables, "documents"), table(spark, tables, "benchmark"))

@@ -6,7 +6,7 @@ from table_folders import data_dir
 from trendlab import schema
 from trendlab.functions import text as T
 from trendlab.operators.sentiment import Lexicon, model_scorer
-from trendlab.plans import batch, trend_job
+from trendlab.plans import batch, results, trend_job
 from trendlab.sources.tables import Tables
 from trendlab.streaming import jobs
 from trendlab.streaming import sources as SRC
@@ -69,13 +69,13 @@ def test_reset_empties_the_table_in_every_session_and_reads_are_pruned(spark, tm
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        trend_job.write_results(row(1), path)
-        trend_job.write_results(row(2), path, reset_output=True)
+        results.write_results(row(1), path)
+        results.write_results(row(2), path, reset_output=True)
     finally:
         spark.conf.set(key, before)
-    trend_job.write_results(row(5), path)
-    assert [r.timestamp // 3600 for r in trend_job.read_results(spark, path).orderBy("timestamp").collect()] == [2, 5]
-    recent = trend_job.read_results(spark, path, since=5 * 3600)
+    results.write_results(row(5), path)
+    assert [r.timestamp // 3600 for r in results.read_results(spark, path).orderBy("timestamp").collect()] == [2, 5]
+    recent = results.read_results(spark, path, since=5 * 3600)
     assert recent.count() == 1
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(hour" in plan

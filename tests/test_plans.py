@@ -3,7 +3,7 @@
 import re
 
 from trendlab.operators import serve as SV
-from trendlab.plans import batch, trend_job
+from trendlab.plans import batch, results
 
 
 def plan_text(df) -> str:
@@ -45,8 +45,8 @@ def test_feed_filters_reach_the_scan(spark, sf001):
 
 def test_results_table_filters_are_pushed(spark, sf0001, tmp_path):
     out = str(tmp_path / "results")
-    trend_job.write_results(batch.trend_momentum_batch(spark, sf0001), out, reset_output=True)
-    usa = SV.country_trends(trend_job.read_results(spark, out), "USA")
+    results.write_results(batch.trend_momentum_batch(spark, sf0001), out, reset_output=True)
+    usa = SV.country_trends(results.read_results(spark, out), "USA")
     fmt = formatted(spark, usa)
     assert re.search(r"PushedFilters: \[.*EqualTo\(country,USA\)", fmt)
     assert usa.count() == SV.country_trends(batch.trend_momentum_batch(spark, sf0001), "USA").count()

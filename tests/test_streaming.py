@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlab import schema
 from trendlab.operators.sentiment import Lexicon
-from trendlab.plans import batch
+from trendlab.plans import batch, results
 from trendlab.sources.tables import Tables
 from trendlab.streaming import jobs
 from trendlab.streaming import sources as SRC
@@ -119,18 +119,30 @@ def test_dedup_stream_keeps_first_copy(spark, tmp_path):
     assert got.count() == len(rows) == got.select(*KEY).distinct().count()
 
 
-def test_run_trend_stream_with_console_and_fixed_files(spark, sf0001, tmp_path, rocks, capsys):
+def test_batch_and_stream_runs_share_the_results_table(spark, sf0001, tmp_path, rocks, capsys):
     t = Tables(spark, sf0001)
     raw = SRC.topic_file_stream(spark, t.path("topic_messages"))
-    out = str(tmp_path / "out")
-    jobs.run_trend_stream(
-        spark, raw, Lexicon(t.sentiment_lexicon()), out, str(tmp_path / "cp"),
-        available_now=True, files_per_batch=2, show_top=True,
+    out = str(tmp_path / "results")
+    old = spark.createDataFrame([(15, "#old", 2.0, "NEUTRAL", "X", 1, 1.0, 0.0, 0.3)], schema.TREND_RESULT)
+    results.write_results(old, out)
+    run = lambda checkpoint, **options: jobs.run_trend_stream(
+        spark, raw, Lexicon(t.sentiment_lexicon()), out, str(tmp_path / checkpoint), available_now=True, **options
     )
-    got = jobs.read_stream_output(spark, out, schema.TREND_RESULT)
-    assert got.count() == jobs.trend_momentum_stream(spark, sf0001).count()
-    for d in glob.glob(os.path.join(out, "batch_id=*")):
-        assert len(glob.glob(os.path.join(d, "part-*"))) <= 2
+    run("first", reset_output=True)
+    n = results.read_results(spark, out).count()
+    assert n == jobs.trend_momentum_stream(spark, sf0001).count() and "#old" not in capsys.readouterr().out
+    results.write_results(old, out)
+    assert results.read_results(spark, out).count() == n + 1
+    run("second", show_top=False)  # another query appends, whatever its batch numbers
+    assert results.read_results(spark, out).count() == 2 * n + 1
+
+
+def test_replayed_batch_of_trend_rows_replaces_its_own(spark, tmp_path):
+    rows = spark.createDataFrame([(3600 * h + 15, "#a", 2.0, "NEUTRAL", "X", 1, 1.0, 0.0, 0.3) for h in range(3)] * 2, schema.TREND_RESULT)
+    write = jobs.results_writer(str(tmp_path))
+    for batch_id in (0, 1, 1):
+        write(rows, batch_id)
+    assert results.read_results(spark, str(tmp_path)).count() == 2 * 3  # rows repeated within a batch count once
 
 
 def test_publish_stream_survives_restart(spark, sf0001, tmp_path):

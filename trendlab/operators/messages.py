@@ -9,7 +9,9 @@ exact copies of a record and are therefore removed with a hash-based
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlab.functions import text as T
@@ -92,6 +94,30 @@ def tag_array(value_col="value"):
     return F.filter(indexed, lambda s: T.is_hashtag_token(s["raw_tag"]))
 
 
+@dataclass(frozen=True)
+class TagRules:
+    """Which hashtags of a message count, and under which spelling.
+
+    By default the whole message is searched, the location included, and tags
+    keep their case. ``text_only`` leaves the location out, ``any_case`` counts
+    all spellings of a tag as its lower-case one, and ``drop_empty`` ignores
+    tags that have no ASCII letter or digit.
+    """
+
+    text_only: bool = False
+    any_case: bool = False
+    drop_empty: bool = False
+
+    def tags(self) -> Column:
+        """The normalised tags of a kept message: an array of ``struct(token_pos, hashtag)``."""
+        spelling = F.lower if self.any_case else lambda tag: tag
+        found = F.transform(
+            tag_array("text" if self.text_only else "value"),
+            lambda s: F.struct(s["token_pos"].cast("int").alias("token_pos"), T.normalize_hashtag(spelling(s["raw_tag"])).alias("hashtag")),
+        )
+        return F.filter(found, lambda s: s["hashtag"].rlike("[A-Za-z0-9]")) if self.drop_empty else found
+
+
 def extract_hashtags(kept: DataFrame) -> DataFrame:
     """One row per hashtag token occurrence, raw as written."""
     return kept.select(*RECORD_KEY, F.explode(tag_array("value")).alias("t")).select(

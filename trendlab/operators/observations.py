@@ -22,31 +22,24 @@ from trendlab.schema import RECORD_KEY
 Dedup = Callable[[DataFrame], DataFrame]
 
 
-def message_facts(kept: DataFrame, lexicon: Lexicon) -> DataFrame:
+def message_facts(kept: DataFrame, lexicon: Lexicon, rules: M.TagRules = M.TagRules()) -> DataFrame:
     """Per kept message: ts, country, sentiment and its normalised tags.
 
     The sentiment label is derived later, after copies are removed, so the
     shuffle does not carry it.
     """
     scored = message_sentiment(kept, lexicon, RECORD_KEY)
-    tags = F.transform(
-        M.tag_array("value"),
-        lambda s: F.struct(
-            s["token_pos"].cast("int").alias("token_pos"),
-            T.normalize_hashtag(s["raw_tag"]).alias("hashtag"),
-        ),
-    )
     return T.with_country(scored).select(
         *RECORD_KEY,
         "ts",
         "country",
         "sentiment",
-        tags.alias("tags"),
+        rules.tags().alias("tags"),
     )
 
 
 def distinct_message_facts(
-    records: DataFrame, lexicon: Lexicon, dedup: Dedup = M.dedup_records
+    records: DataFrame, lexicon: Lexicon, dedup: Dedup = M.dedup_records, rules: M.TagRules = M.TagRules()
 ) -> DataFrame:
     """``message_facts`` of the distinct kept records of decoded ``records``.
 
@@ -56,8 +49,8 @@ def distinct_message_facts(
     """
     kept = M.kept_messages(records)
     if records.isStreaming or getattr(lexicon, "inline", True):
-        return dedup(message_facts(kept, lexicon))
-    return message_facts(dedup(kept), lexicon)
+        return dedup(message_facts(kept, lexicon, rules))
+    return message_facts(dedup(kept), lexicon, rules)
 
 
 _TAGS_TYPE = "array<struct<token_pos:int,hashtag:string>>"
@@ -93,7 +86,8 @@ def tag_observations(
     lexicon: Lexicon,
     topics: str | list[str] | None = None,
     dedup: Dedup = M.dedup_records,
+    rules: M.TagRules = M.TagRules(),
 ) -> DataFrame:
     """Observations of the raw topic records of the chosen topics."""
     records = M.decode_records(M.select_topics(raw, topics))
-    return explode_observations(distinct_message_facts(records, lexicon, dedup))
+    return explode_observations(distinct_message_facts(records, lexicon, dedup, rules))

@@ -28,7 +28,8 @@ from trendlab.operators import serve as SV
 from trendlab.operators import trends as TR
 from trendlab.operators import windows as W
 from trendlab.plans import trend_job as TJ
-from trendlab.plans.workspace import checkpoint_root
+from trendlab.plans.results import read_results
+from trendlab.plans.workspace import checkpoint_root, new_run_dir
 from trendlab.schema import RECORD_KEY
 from trendlab.sources.tables import Tables
 
@@ -392,6 +393,20 @@ def trend_momentum_batch(spark: SparkSession, tables_dir: str, topics=None) -> D
     return TJ.trend_momentum(t.topic_messages(), _lexicon(spark, tables_dir), topics)
 
 
+def merged_tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend rows with all spellings of a hashtag counted together, from message texts only."""
+    t = Tables(spark, tables_dir)
+    rules = M.TagRules(text_only=True, any_case=True, drop_empty=True)
+    return TJ.trend_momentum(t.topic_messages(), _lexicon(spark, tables_dir), params=TJ.TrendParams(tags=rules))
+
+
+def trend_results_history(spark: SparkSession, tables_dir: str, from_ts: int | None = None, to_ts: int | None = None) -> DataFrame:
+    """The stored results of daily runs of the trend job, whole or for ``from_ts <= timestamp < to_ts``."""
+    path = new_run_dir(spark, "results-history")
+    TJ.run_by_day(Tables(spark, tables_dir).topic_messages(), _lexicon(spark, tables_dir), path)
+    return read_results(spark, path, from_ts, to_ts, with_run=True)
+
+
 def worldwide_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend rows per window end and hashtag over all countries."""
     return TR.worldwide_rollup(sliding_cells(spark, tables_dir))

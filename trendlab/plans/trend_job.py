@@ -16,24 +16,30 @@ it first only when asked), and print the best rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.operators import messages as M
 from trendlab.operators import observations as O
 from trendlab.operators import serve
 from trendlab.operators import trends as TR
 from trendlab.operators import windows as W
 from trendlab.operators.sentiment import Lexicon
+from trendlab.plans import results
 from trendlab.sources import tables
 
+DAY_MICROS = 86_400_000_000
+
 
 @dataclass(frozen=True)
 class TrendParams:
     window_seconds: int = W.WINDOW_SECONDS
     slide_seconds: int = W.SLIDE_SECONDS
     clamp_frequency: bool = False
+    tags: M.TagRules = M.TagRules()
 
 
 def cells(
@@ -42,7 +48,7 @@ def cells(
     topics: str | list[str] | None = None,
     params: TrendParams = TrendParams(),
 ) -> DataFrame:
-    obs = O.tag_observations(raw, lexicon, topics)
+    obs = O.tag_observations(raw, lexicon, topics, rules=params.tags)
     return W.sliding_cells(obs, params.window_seconds, params.slide_seconds)
 
 
@@ -52,37 +58,11 @@ def trend_momentum(
     topics: str | list[str] | None = None,
     params: TrendParams = TrendParams(),
 ) -> DataFrame:
-    """Trend rows (fixed nine-column schema) of the raw topic records."""
-    return TR.trend_rows(cells(raw, lexicon, topics, params), params.clamp_frequency)
-
-
-def write_results(rows: DataFrame, path: str, reset_output: bool = False) -> None:
-    """Write trend rows to the results table at ``path``.
-
-    With ``reset_output`` the table is replaced by these rows; otherwise they
-    are appended to what is there. The table is partitioned by hour of the
-    window end, so readers filtering on recent windows prune files.
-    """
-    out = TR.to_result_schema(rows).withColumn(
-        "hour", (F.col("timestamp") / 3600).cast("long") * 3600
-    )
-    # Rows of an hour meet in few tasks, which write few files; a reset empties the whole table
-    # also where the session overwrites single partitions only.
-    writer = out.hint("rebalance", "hour").write.mode("overwrite" if reset_output else "append")
-    writer.option("partitionOverwriteMode", "static").partitionBy("hour").parquet(path)
-
-
-def read_results(spark: SparkSession, path: str, since: int | None = None) -> DataFrame:
-    """The results table with its declared schema; filters on it reach the scan.
+    """Trend rows (fixed nine-column schema) of the raw topic records.
 
-    ``since`` keeps rows with ``timestamp >= since`` and reads only the folders of those hours.
+    ``lexicon`` may also be a scorer from ``sentiment.model_scorer``.
     """
-    from trendlab.schema import TREND_COLUMNS, TREND_RESULT
-
-    rows = spark.read.schema(TREND_RESULT).parquet(path)
-    if since is not None:
-        rows = rows.where((F.col("hour") >= since // 3600 * 3600) & (F.col("timestamp") >= since))
-    return rows.select(*TREND_COLUMNS)
+    return TR.trend_rows(cells(raw, lexicon, topics, params), params.clamp_frequency)
 
 
 def run_trend_job(
@@ -94,31 +74,35 @@ def run_trend_job(
     reset_output: bool = False,
     params: TrendParams = TrendParams(),
     show: bool = True,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Compute trend rows, write them to ``output_path`` and show the best ones.
 
-    Returns the results table as written (read back, so later use does not
-    recompute the job).
+    Records that give no tag observation go to ``quarantine_path``, if given,
+    with the reason. Returns the results table as written (read back, so later
+    use does not recompute the job).
     """
     raw = tables.read_topic_messages(spark, topic_path)
     lexicon = Lexicon(tables.read_sentiment_lexicon(spark, lexicon_path))
     rows = trend_momentum(raw, lexicon, topics, params)
-    write_results(rows, output_path, reset_output)
-    written = read_results(spark, output_path)
+    results.write_results(rows, output_path, reset_output)
+    if quarantine_path:
+        M.write_quarantine(M.rejected_messages(M.read_topic_records(raw, topics)), quarantine_path)
+    written = results.read_results(spark, output_path)
     if show:
         serve.show_top_trends(written)
     return written
 
 
-def merge_results(spark: SparkSession, existing_path: str, update: DataFrame, out_path: str) -> DataFrame:
-    """Merge ``update`` into the results table at ``existing_path``, writing ``out_path``.
+def run_by_day(raw: DataFrame, lexicon: Lexicon, output_path: str, params: TrendParams = TrendParams()) -> None:
+    """The trend job once per UTC day of the records, in day order, each run over its day alone.
 
-    Keys (timestamp, hashtag, country) of ``update`` take its row; other keys
-    keep the existing row. Results are written as a new table version (a
-    table is never overwritten while it is read); merging the same update
-    again gives the same table.
+    Every run starts without history and appends to the results table. It is
+    named after its day, so a day that is run again replaces its rows.
     """
-    existing = read_results(spark, existing_path)
-    merged = TR.merge_trend_rows(existing, update)
-    write_results(merged, out_path, reset_output=True)
-    return read_results(spark, out_path)
+    day = F.floor(F.unix_micros("broker_ts") / F.lit(DAY_MICROS))
+    for (number,) in raw.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").toLocalIterator():
+        start, end = (F.timestamp_micros(F.lit(n * DAY_MICROS)) for n in (number, number + 1))
+        rows = trend_momentum(raw.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end)), lexicon, params=params)
+        date = dt.date(1970, 1, 1) + dt.timedelta(days=number)
+        results.write_results(rows, output_path, run=f"day-{date}", run_date=date)

@@ -9,10 +9,10 @@ The streaming trend job is the batch plan with three changes:
 * velocity and momentum come from per-key state (``VelocityProcessor``)
   instead of ``lag``.
 
-Each micro-batch is written by ``foreachBatch`` into ``batch_id=<n>`` with
-overwrite, so a batch replayed after a failure replaces its own output:
-the sink is idempotent and the checkpoint makes the whole query exactly
-once. Every ``(spark, tables_dir)`` function here runs its stream to the
+Each micro-batch is written by ``foreachBatch`` so that a batch replayed after
+a failure replaces its own output (trend rows in the results table that batch
+runs share, other streams in ``batch_id=<n>`` folders): the sink is idempotent
+and the checkpoint makes the whole query exactly once. Every ``(spark, tables_dir)`` function here runs its stream to the
 end of the available input (``availableNow``) and returns the written
 output as a batch DataFrame.
 """
@@ -34,6 +34,8 @@ from trendlab.operators import observations as O
 from trendlab.operators import trends as TR
 from trendlab.operators import windows as W
 from trendlab.operators.sentiment import Lexicon
+from trendlab.operators.serve import show_top_trends
+from trendlab.plans import results as R
 from trendlab.plans.workspace import new_run_dir
 from trendlab.schema import CELL_KEY, RECORD_KEY
 from trendlab.sources.tables import Tables
@@ -64,10 +66,11 @@ def stream_cells(
     watermark: str = WATERMARK,
     window_seconds: int = W.WINDOW_SECONDS,
     slide_seconds: int = W.SLIDE_SECONDS,
+    tags: M.TagRules = M.TagRules(),
 ) -> DataFrame:
     """Sliding-window cells of a raw topic stream, each emitted once when closed."""
     records = stream_records(raw, topics, watermark)
-    facts = O.distinct_message_facts(records, lexicon, _dedup_by_record_and_time)
+    facts = O.distinct_message_facts(records, lexicon, _dedup_by_record_and_time, tags)
     return W.sliding_cells(O.explode_observations(facts), window_seconds, slide_seconds)
 
 
@@ -88,9 +91,10 @@ def stream_trend_rows(
     watermark: str = WATERMARK,
     clamp_frequency: bool = False,
     ttl_ms: int | None = None,
+    tags: M.TagRules = M.TagRules(),
 ) -> DataFrame:
     """Trend rows (fixed schema) of a raw topic stream, one per closed window cell."""
-    vm = with_stream_velocity(stream_cells(raw, lexicon, topics, watermark), ttl_ms)
+    vm = with_stream_velocity(stream_cells(raw, lexicon, topics, watermark, tags=tags), ttl_ms)
     return TR.to_result_schema(
         vm.withColumn("sentiment_type", S.sentiment_label("sentiment_score")).withColumn(
             "trend_score",
@@ -120,32 +124,32 @@ def dedup_trend_stream(rows: DataFrame, event_time: str = "event_time", delay: s
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def idempotent_parquet_writer(
-    path: str,
-    files_per_batch: int | None = None,
-    show_top: bool = False,
-) -> BatchWriter:
-    """A ``foreachBatch`` function writing batch n to ``path/batch_id=n`` (overwrite).
+def idempotent_parquet_writer(path: str) -> BatchWriter:
+    """A ``foreachBatch`` function writing batch n to ``path/batch_id=n`` (overwrite)."""
 
-    ``files_per_batch`` repartitions each batch to that many files (the
-    original job wrote 10); by default Spark's partitioning is kept.
-    ``show_top`` prints the batch's ten best trend rows above 0.5,
-    untruncated, reading the batch once for both actions.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def results_writer(path: str, show_top: bool = False) -> BatchWriter:
+    """A ``foreachBatch`` function appending trend rows to the results table at ``path``.
+
+    Each micro-batch is a run of its own, named by the query's lasting id and
+    the batch, so a replay after a restart replaces its own rows. ``show_top``
+    prints the batch's ten best trend rows above 0.5, untruncated.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.repartition(files_per_batch) if files_per_batch else batch
-        if show_top:
-            out = out.persist()
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = batch.dropDuplicates(CELL_KEY).persist()
         try:
-            out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            R.write_results(rows, path, run=f"{query}-{batch_id}")
             if show_top:
-                from trendlab.operators.serve import show_top_trends
-
-                show_top_trends(out)
+                show_top_trends(rows)
         finally:
-            if show_top:
-                out.unpersist()
+            rows.unpersist()
 
     return write
 
@@ -304,8 +308,11 @@ def trend_momentum_stream(spark: SparkSession, tables_dir: str, topics=None, max
     use_rocksdb_state(spark)
     t = Tables(spark, tables_dir)
     raw = SRC.topic_file_stream(spark, t.path("topic_messages"), max_files_per_trigger)
-    rows = stream_trend_rows(raw, Lexicon(t.sentiment_lexicon()), topics)
-    return _run_to_end(spark, "trend-stream", rows, schema.TREND_RESULT, run_dir)
+    run = run_dir or new_run_dir(spark, "trend-stream")
+    run_trend_stream(
+        spark, raw, Lexicon(t.sentiment_lexicon()), f"{run}/results", f"{run}/checkpoint", topics, available_now=True, show_top=False
+    )
+    return R.read_results(spark, f"{run}/results")
 
 
 def run_trend_stream(
@@ -319,23 +326,24 @@ def run_trend_stream(
     available_now: bool = False,
     ttl_ms: int | None = None,
     trigger_seconds: int = TRIGGER_SECONDS,
-    files_per_batch: int | None = None,
     show_top: bool = True,
     reset_output: bool = False,
+    tags: M.TagRules = M.TagRules(),
 ):
     """Start the streaming trend job on ``raw`` (e.g. ``topic_stream``), writing trend rows.
 
     ``lexicon`` may also be a scorer from ``sentiment.model_scorer``.
     ``reset_output`` empties the results table first.
 
-    Every ``trigger_seconds`` the closed windows are scored, written to
-    ``output_path/batch_id=<n>`` and the batch's best rows are printed.
+    Every ``trigger_seconds`` the closed windows are scored and appended to
+    the results table at ``output_path``, which batch runs may share, and the
+    batch's best rows are printed.
     """
     use_rocksdb_state(spark)
     if reset_output:
-        spark.createDataFrame([], schema.TREND_RESULT).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(output_path)
-    rows = stream_trend_rows(raw, lexicon, topics, watermark, ttl_ms=ttl_ms)
-    writer = idempotent_parquet_writer(output_path, files_per_batch, show_top)
+        R.reset_results(spark, output_path)
+    rows = stream_trend_rows(raw, lexicon, topics, watermark, ttl_ms=ttl_ms, tags=tags)
+    writer = results_writer(output_path, show_top)
     return run_stream(rows, output_path, checkpoint_path, available_now, trigger_seconds, writer=writer)
 
 

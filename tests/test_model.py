@@ -1,35 +1,56 @@
-"""The learned sentence model, judged on sentences it was not trained on."""
+"""The learned sentence classifier: accuracy on held-out sentences, and its use as a scorer."""
 
 from pyspark.sql import functions as F
 
-from trendlab.functions.text import clean_text
-from trendlab.operators import messages as M
-from trendlab.operators import sentiment as SE
-from trendlab.plans import batch, model
-from trendlab.schema import RECORD_KEY
+from trendlab import schema
+from trendlab.operators.sentiment import Lexicon, model_scorer
+from trendlab.plans import batch, model, trend_job
+from trendlab.schema import CELL_KEY, RECORD_KEY
 from trendlab.sources.tables import Tables
 
 
-def test_held_out_accuracy_beats_majority_class(spark, sf001):
-    t = Tables(spark, sf001)
-    kept = M.kept_messages(M.read_topic_records(t.topic_messages()))
-    lex = SE.Lexicon(t.sentiment_lexicon())
-    sents = SE.split_sentences(kept.select(*RECORD_KEY, clean_text("text").alias("cleaned")), RECORD_KEY)
-    labelled = sents.withColumn("label", lex.sentence_class("sentence")).withColumn(
-        "fold", F.pmod(F.xxhash64(*RECORD_KEY), F.lit(5))
-    )
-    train = labelled.filter("fold <> 0").select("sentence", "label")
-    test = labelled.filter("fold = 0").select("sentence", "label")
-    fitted = model.train_sentence_model(train)
-    pred = model.predict_classes(fitted, test).select(F.col("label").cast("double").alias("y"), "class")
-    n = pred.count()
-    accuracy = pred.filter(F.col("y") == F.col("class")).count() / n
-    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / n
-    assert n > 500 and accuracy > majority + 0.1
+def test_most_held_out_sentences_are_classified_right(spark, sf001):
+    got = model.sentence_model_holdout(spark, sf001)
+    n, right = got.agg(F.count("*"), F.count_if(F.col("class") == F.col("predicted"))).first()
+    assert n == Tables(spark, sf001).labelled_sentences().where("class BETWEEN 0 AND 4 AND sentence_id % 5 = 0").count()
+    assert right / n > 0.75
+
+
+def test_modifiers_change_the_next_word(spark):
+    # Made up: one good and one bad word, with and without "not".
+    texts = [("good day", 4), ("bad day", 0)] * 120 + [("not good day", 0), ("not bad day", 4), ("a day", 2)] * 40
+    learned = model.learn_sentence_classes(spark.createDataFrame(texts, "sentence string, class int"))
+    assert learned(["Good day ", "BAD day"]) == [4, 0]
+    level = lambda text: learned.level(text.split())
+    assert level("not good day") < level("a day") < level("not bad day")
+    assert learned(["", " ... "]) == [2, 2]
+
+
+def test_without_labels_all_is_neutral(spark):
+    assert model.learn_sentence_classes(spark.createDataFrame([("x", None), ("y", -1)], "sentence string, class int"))(["x"]) == [2]
 
 
 def test_model_job_scores_every_kept_message(spark, sf001):
-    got = batch.model_message_sentiment(spark, sf001)
-    want = batch.message_sentiment(spark, sf001)
-    assert got.count() == want.count() == got.select(*RECORD_KEY).distinct().count()
-    assert got.filter((F.col("sentiment") < 0) | (F.col("sentiment") > 4) | F.col("sentiment").isNull()).count() == 0
+    got = model.model_message_sentiment(spark, sf001)
+    assert got.count() == batch.message_sentiment(spark, sf001).count() == got.select(*RECORD_KEY).distinct().count()
+    assert got.where("sentiment BETWEEN 0 AND 4").count() == got.count()
+
+
+def test_trend_job_with_ones_own_scorer(spark, sf0001):
+    lexicon_rows = batch.trend_momentum_batch(spark, sf0001)
+    same = ["frequency", "trend_velocity", "trend_momentum"]
+    got = batch.own_scorer_trends(spark, sf0001)
+    assert sorted(map(tuple, got.select(*CELL_KEY, *same).collect())) == sorted(map(tuple, lexicon_rows.select(*CELL_KEY, *same).collect()))
+    assert got.select("sentiment_score").distinct().count() > 10
+
+    # The lexicon as a scorer of one's own gives the lexicon's rows.
+    valences = {r.token: r.valence for r in Lexicon(Tables(spark, sf0001).sentiment_lexicon()).entries.collect()}
+
+    def lexicon_model():
+        from trendlab.functions.text import word_list
+
+        return lambda sentences: [max(0, min(4, 2 + sum(valences.get(w, 0) for w in word_list(s)))) for s in sentences]
+
+    rows = trend_job.trend_momentum(Tables(spark, sf0001).topic_messages(), model_scorer(lexicon_model))
+    rounded = [F.round(c, 9) if c in ("sentiment_score", "trend_score") else F.col(c) for c in schema.TREND_COLUMNS]
+    assert sorted(map(tuple, rows.select(rounded).collect())) == sorted(map(tuple, lexicon_rows.select(rounded).collect()))

@@ -8,6 +8,8 @@ function evaluator) with no Python on the data path. Regular expressions are
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -206,6 +208,11 @@ def words(sentence) -> Column:
     return F.transform(F.regexp_extract_all(_col(sentence), F.lit(_WORD), 0), lambda w: F.lower(w))
 
 
+def word_list(sentence: str) -> list[str]:
+    """``words`` of a plain string, for models that work on strings."""
+    return [w.lower() for w in re.findall(_WORD, sentence)]
+
+
 def ascii_words(sentence) -> Column:
     """``words`` for ASCII-only text (as cleaned text is), in one pass.
 

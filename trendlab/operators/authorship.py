@@ -18,6 +18,11 @@ def text_without_links(text: str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"http\S*", ""), r"\s+", "")
 
 
+def tag_set(hashtags: str) -> Column:
+    """The distinct hashtags of a post in lower case, without empty ones."""
+    return F.array_distinct(F.filter(F.transform(hashtags, F.lower), lambda t: t.isNotNull() & (t != "")))
+
+
 def hashtag_authorship(posts: DataFrame) -> DataFrame:
     """Per hashtag: posts, distinct authors, and the shares of its top author and of repeated texts.
 
@@ -25,12 +30,11 @@ def hashtag_authorship(posts: DataFrame) -> DataFrame:
     fact of each kind, and equal facts are summed before the shuffle, so that a
     hashtag in a third of all posts costs no task more than others.
     """
-    tags = F.array_distinct(F.filter(F.transform("hashtags", F.lower), lambda t: t.isNotNull() & (t != "")))
     author = F.struct(F.lit(True).alias("by_author"), F.col("user_id").cast("string").alias("value"))
     text = F.struct(F.lit(False).alias("by_author"), F.md5(text_without_links("text")).alias("value"))
     facts = (
         distinct_posts(posts)
-        .select(tags.alias("tags"), F.array(author, text).alias("facts"))
+        .select(tag_set("hashtags").alias("tags"), F.array(author, text).alias("facts"))
         .select(F.explode("tags").alias("hashtag"), "facts")
         .select("hashtag", F.inline("facts"))
     )

@@ -21,6 +21,7 @@ A learned model can replace the lexicon, see ``model_scorer`` and
 
 from __future__ import annotations
 
+import logging
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -230,7 +231,8 @@ def model_scorer(load_model: Callable[[], SentenceModel]):
     messages are scored one by one so a failure only affects its own
     message. A message whose model call fails, or gives a value that is not
     a number, scores 2.0; without sentences it scores 2.0; otherwise it is
-    the length-weighted mean of its classes, clamped to [0, 4].
+    the length-weighted mean of its classes, clamped to [0, 4]. Failures are
+    logged by the worker and never stop the job.
     """
     neutral = S.NEUTRAL_SENTIMENT
 
@@ -249,7 +251,8 @@ def model_scorer(load_model: Callable[[], SentenceModel]):
             if len(classes) != len(items):
                 raise ValueError("one class per sentence expected")
             return weighted(classes, items)
-        except Exception:
+        except Exception as error:
+            logging.getLogger(__name__).warning("scored as neutral, as the sentence model failed: %r", error)
             return neutral
 
     @pandas_udf("double")
@@ -270,7 +273,7 @@ def model_scorer(load_model: Callable[[], SentenceModel]):
                             try:
                                 out.append(weighted(part, m) if m else neutral)
                             except Exception:
-                                out.append(neutral)
+                                out.append(one(model, m))
                 except Exception:
                     out = None
             if out is None:

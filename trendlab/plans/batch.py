@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.functions import scoring as S
+from trendlab.functions import text as T
 from trendlab.functions.text import strip_control
 from trendlab.operators import authorship as A
 from trendlab.operators import ingest as I
@@ -25,8 +26,10 @@ from trendlab.operators import observations as O
 from trendlab.operators import reports as R
 from trendlab.operators import sentiment as SE
 from trendlab.operators import serve as SV
+from trendlab.operators import topics
 from trendlab.operators import trends as TR
 from trendlab.operators import windows as W
+from trendlab.plans import forecast, model
 from trendlab.plans import trend_job as TJ
 from trendlab.plans.results import read_results
 from trendlab.plans.workspace import checkpoint_root, new_run_dir
@@ -55,6 +58,11 @@ def hashtag_authorship(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.hashtag_authorship(Tables(spark, tables_dir).feed_posts())
 
 
+def hashtag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags grouped into topics by how often posts carry them together."""
+    return topics.hashtag_topics(Tables(spark, tables_dir).feed_posts())
+
+
 def language_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English feed posts, one row per post."""
     return I.language_filter(Tables(spark, tables_dir).feed_posts(), "en")
@@ -205,6 +213,13 @@ def message_sentiment_lexicon_join(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def _mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time and normalised tag of every hashtag occurrence."""
+    kept = M.kept_messages(M.decode_records(Tables(spark, tables_dir).topic_messages()))
+    tags = M.dedup_records(kept.select(*RECORD_KEY, "ts", M.TagRules().tags().alias("tags")))
+    return tags.select("ts", F.explode(F.coalesce("tags.hashtag", F.array().cast("array<string>"))).alias("hashtag"))
+
+
 def tag_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hashtag occurrence: time, tag, sentiment, label, country."""
     return O.tag_observations(Tables(spark, tables_dir).topic_messages(), _lexicon(spark, tables_dir))
@@ -220,6 +235,12 @@ def hashtag_sentiment_timeline(spark: SparkSession, tables_dir: str) -> DataFram
     return R.hashtag_sentiment_timeline(tag_observations(spark, tables_dir))
 
 
+def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected mentions of each active hashtag in the following hour, for the last day."""
+    hour = T.hour_start("ts").alias("hour_start")
+    return forecast.trend_forecast(_mentions(spark, tables_dir).groupBy(hour, "hashtag").agg(F.count("*").alias("mentions")))
+
+
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly kept messages per sentiment label."""
     kept = M.kept_messages(_records(spark, tables_dir))
@@ -393,6 +414,11 @@ def trend_momentum_batch(spark: SparkSession, tables_dir: str, topics=None) -> D
     return TJ.trend_momentum(t.topic_messages(), _lexicon(spark, tables_dir), topics)
 
 
+def own_scorer_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend rows with the learned sentence classifier as scorer in place of the lexicon."""
+    return TJ.trend_momentum(Tables(spark, tables_dir).topic_messages(), model.sentence_scorer(spark, tables_dir))
+
+
 def merged_tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend rows with all spellings of a hashtag counted together, from message texts only."""
     t = Tables(spark, tables_dir)
@@ -485,10 +511,3 @@ def detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("window_end").alias("timestamp"), "hashtag", "country"
     )
     return R.detection_quality(detected, labels)
-
-
-def model_message_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message sentiment 0..4 from a learned sentence model (see ``trendlab.plans.model``)."""
-    from trendlab.plans import model
-
-    return model.model_message_sentiment(spark, tables_dir)

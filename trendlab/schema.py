@@ -68,6 +68,14 @@ EMERGING_LABELS = StructType(
     ]
 )
 
+LABELLED_SENTENCES = StructType(
+    [
+        StructField("sentence_id", LongType()),
+        StructField("sentence", StringType()),
+        StructField("class", IntegerType()),
+    ]
+)
+
 # The result row of the trend job: names, order and types are part of the
 # output contract (all nullable), so downstream readers can rely on them.
 TREND_RESULT = StructType(

@@ -47,6 +47,10 @@ def read_emerging_labels(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schema.EMERGING_LABELS)
 
 
+def read_labelled_sentences(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, schema.LABELLED_SENTENCES)
+
+
 def spread_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition a scan by ``keys`` when it has fewer splits than cores.
 
@@ -101,3 +105,6 @@ class Tables:
 
     def emerging_labels(self) -> DataFrame:
         return read_emerging_labels(self.spark, self.path("emerging_labels"))
+
+    def labelled_sentences(self) -> DataFrame:
+        return read_labelled_sentences(self.spark, self.path("labelled_sentences"))

@@ -9,12 +9,23 @@ from trendlab.schema import RECORD_KEY
 from trendlab.sources.tables import Tables
 
 
-def test_keyword_join_form_equals_inline(spark, sf001, monkeypatch):
+def test_other_keyword_forms_equal_inline(spark, sf001, monkeypatch):
     t = Tables(spark, sf001)
     inline = {r.post_id: list(r.matched) for r in I.keyword_filter(t.feed_posts(), t.track_keywords()).collect()}
     monkeypatch.setattr(I, "MAX_INLINE_KEYWORDS", 0)
+    by_automaton = {r.post_id: list(r.matched) for r in I.keyword_filter(t.feed_posts(), t.track_keywords()).collect()}
+    monkeypatch.setattr(I, "MAX_AUTOMATON_KEYWORDS", 0)
     joined = {r.post_id: list(r.matched) for r in I.keyword_filter(t.feed_posts(), t.track_keywords()).collect()}
-    assert joined == inline and len(inline) > 0
+    assert joined == by_automaton == inline and len(inline) > 0
+
+
+def test_large_keyword_lists_need_no_shuffle(spark, sf001):
+    t = Tables(spark, sf001)
+    many = spark.range(100_000).select(F.concat(F.lit("unused"), "id").alias("keyword")).union(t.track_keywords().select("keyword"))
+    got = I.with_matched_keywords(Tables(spark, sf001, spread=False).feed_posts().select("post_id", "text"), many)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    few = I.with_matched_keywords(t.feed_posts().select("post_id", "text"), t.track_keywords())
+    assert sorted(map(tuple, got.select("post_id", "matched").collect())) == sorted(map(tuple, few.select("post_id", "matched").collect()))
 
 
 def test_keyword_parameter_equals_table(spark, sf001):

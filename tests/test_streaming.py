@@ -1,5 +1,6 @@
 """Streaming jobs against their batch form, with restarts from a checkpoint."""
 
+import datetime as dt
 import glob
 import os
 import time
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlab import schema
+from trendlab.operators import ingest
 from trendlab.operators.sentiment import Lexicon
-from trendlab.plans import batch, results
+from trendlab.plans import batch, results, trend_job
 from trendlab.sources.tables import Tables
 from trendlab.streaming import jobs
 from trendlab.streaming import sources as SRC
@@ -167,3 +169,33 @@ def test_publish_stream_survives_restart(spark, sf0001, tmp_path):
     want = batch.publish_posts(spark, sf0001).select("post_id", "key", "value")
     assert got.count() == got.select("post_id").distinct().count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_publishing_reads_only_the_hours_of_a_batch(spark, tmp_path):
+    post = lambda i, hour: (i, dt.datetime(2026, 3, 2, hour), dt.datetime(2026, 3, 2, hour), "en", 1, "a", None, f"tracked {i} #a", ["a"])
+    out = str(tmp_path / "messages")
+    write = jobs.publish_writer(out, "tracked")
+    for hour in range(6):
+        write(spark.createDataFrame([post(hour, hour)], schema.FEED_POSTS), hour)
+    write(spark.createDataFrame([post(2, 2), post(9, 2)], schema.FEED_POSTS), 6)  # an old post again, and a late one
+    assert sorted(r.post_id for r in jobs.read_stream_output(spark, out, jobs._PUBLISHED).collect()) == [0, 1, 2, 3, 4, 5, 9]
+    hour = int(dt.datetime(2026, 3, 2, 2, tzinfo=dt.timezone.utc).timestamp())
+    read = jobs.published_in(spark, out, [hour, hour + 86400])
+    assert {f.split("/hour=")[1].split("/")[0] for f in read.inputFiles()} == {str(hour)}
+
+
+def test_feed_to_trends_equals_the_trend_job_on_published_posts(spark, sf0001, tmp_path):
+    sent = []
+    cols = [c for c in schema.TREND_COLUMNS if c not in KEY]
+    got = as_dict(jobs.feed_to_trends(spark, sf0001, run_dir=str(tmp_path / "run")).collect(), cols)
+    records = ingest.published_records(batch.publish_posts(spark, sf0001))
+    want = trend_job.trend_momentum(records, Lexicon(Tables(spark, sf0001).sentiment_lexicon()))
+    assert_rows_equal(got, as_dict(want.collect(), cols), cols)
+    again = jobs.feed_to_trends(spark, sf0001, run_dir=str(tmp_path / "run"))
+    assert again.count() == len(got) > 0
+    assert jobs.feed_to_trends(spark, sf0001, keywords="no such word anywhere").isEmpty()
+    feed = SRC.feed_file_stream(spark, Tables(spark, sf0001).path("feed_posts"))
+    jobs.run_ingest_stream(
+        feed, Tables(spark, sf0001).track_keywords(), str(tmp_path / "m"), str(tmp_path / "c"), available_now=True, send=lambda m: sent.append(m.count())
+    )
+    assert sum(sent) == batch.publish_posts(spark, sf0001).count()

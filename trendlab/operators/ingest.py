@@ -9,14 +9,19 @@ shuffle that removes them only carries the posts that survive.
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlab.functions import text as T
 
-# Keyword lists up to this size are matched inside each row against a literal
-# array; larger lists use an exact substring join (see ``_match_by_join``).
+# Keyword lists up to this size are matched inside each row against a literal array.
 MAX_INLINE_KEYWORDS = 5_000
+# Lists up to this size (some tens of MB) go to every worker as one search automaton;
+# larger ones use an exact substring join (see ``_match_by_join``).
+MAX_AUTOMATON_KEYWORDS = 1_000_000
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -76,17 +81,22 @@ def with_matched_keywords(
 
     A keyword matches when it is a substring of the lower-cased text. The
     keyword list is size-checked: small lists become a literal array tested
-    inside each row (no join, no shuffle); larger ones use an exact join.
+    inside each row, larger ones an automaton that finds all keywords in one
+    pass over the text; both without a shuffle. Only huge lists use a join.
     """
     if isinstance(keywords, str):
         values = parse_keywords(keywords)
     else:
         kw = normalized_keywords(keywords)
-        # At most MAX_INLINE_KEYWORDS + 1 rows reach the driver: enough to decide.
+        # At most one row more than a form takes reaches the driver: enough to decide.
         head = kw.limit(MAX_INLINE_KEYWORDS + 1).collect()
         if len(head) > MAX_INLINE_KEYWORDS:
-            return _match_by_join(posts, kw, text_col)
+            head = kw.limit(MAX_AUTOMATON_KEYWORDS + 1).collect()
+            if len(head) > MAX_AUTOMATON_KEYWORDS:
+                return _match_by_join(posts, kw, text_col)
         values = sorted((r["keyword"] for r in head), key=lambda s: s.encode("utf-8"))
+    if len(values) > MAX_INLINE_KEYWORDS:
+        return posts.withColumn("matched", _match_by_automaton(values)(F.lower(F.col(text_col))))
     lowered = posts.withColumn("_lower_text", F.lower(F.col(text_col)))
     if values:
         arr: Column = F.array(*[F.lit(v) for v in values])
@@ -96,6 +106,28 @@ def with_matched_keywords(
     return lowered.withColumn("matched", matched).drop("_lower_text")
 
 
+def _match_by_automaton(keywords: list[str]):
+    """A UDF giving the keywords that occur in a text, in the order of the list.
+
+    The work per text does not grow with the list. The automaton is built once
+    per task from the keywords that travel with it.
+    """
+
+    @F.pandas_udf("array<string>")
+    def matched(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for place, keyword in enumerate(keywords):
+            automaton.add_word(keyword, place)
+        automaton.make_automaton()
+        for texts in batches:
+            found = (sorted({place for _, place in automaton.iter(text)}) if text else [] for text in texts)
+            yield pd.Series([[keywords[place] for place in places] for places in found], dtype=object)
+
+    return matched
+
+
 def _match_by_join(posts: DataFrame, kw: DataFrame, text_col: str) -> DataFrame:
     """Exact keyword matching for large keyword lists.
 
@@ -176,6 +208,18 @@ def write_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> N
     )
 
 
+def published_records(messages: DataFrame, topic: str = "social.posts") -> DataFrame:
+    """Published messages as the records a consumer of their topic reads: one per post, timed by its writing."""
+    return messages.select(
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("shard"),
+        F.col("post_id").alias("log_offset"),
+        F.encode("key", "UTF-8").alias("msg_key"),
+        F.encode("value", "UTF-8").alias("msg_value"),
+        F.col("created_at").alias("broker_ts"),
+    )
+
+
 def send_rate(published: DataFrame) -> DataFrame:
     """Messages per hour of arrival and messages per second within the hour.
 

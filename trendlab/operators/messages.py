@@ -118,6 +118,14 @@ class TagRules:
         return F.filter(found, lambda s: s["hashtag"].rlike("[A-Za-z0-9]")) if self.drop_empty else found
 
 
+def mentions(raw: DataFrame, rules: TagRules = TagRules()) -> DataFrame:
+    """One row per hashtag occurrence of the raw topic records: (ts, country, hashtag)."""
+    kept = T.with_country(kept_messages(decode_records(raw)))
+    facts = dedup_records(kept.select(*RECORD_KEY, "ts", "country", rules.tags().alias("tags")))
+    # An expression to explode, as in ``observations.explode_observations``: the tags are then taken out once.
+    return facts.select("ts", "country", F.explode(F.coalesce("tags.hashtag", F.array().cast("array<string>"))).alias("hashtag"))
+
+
 def extract_hashtags(kept: DataFrame) -> DataFrame:
     """One row per hashtag token occurrence, raw as written."""
     return kept.select(*RECORD_KEY, F.explode(tag_array("value")).alias("t")).select(

@@ -20,6 +20,7 @@ from trendlab.functions import text as T
 from trendlab.functions.text import strip_control
 from trendlab.operators import authorship as A
 from trendlab.operators import ingest as I
+from trendlab.operators import local
 from trendlab.operators import messages as M
 from trendlab.operators import momentum as MO
 from trendlab.operators import observations as O
@@ -29,7 +30,7 @@ from trendlab.operators import serve as SV
 from trendlab.operators import topics
 from trendlab.operators import trends as TR
 from trendlab.operators import windows as W
-from trendlab.plans import forecast, model
+from trendlab.plans import forecast, model, summaries
 from trendlab.plans import trend_job as TJ
 from trendlab.plans.results import read_results
 from trendlab.plans.workspace import checkpoint_root, new_run_dir
@@ -213,13 +214,6 @@ def message_sentiment_lexicon_join(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def _mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time and normalised tag of every hashtag occurrence."""
-    kept = M.kept_messages(M.decode_records(Tables(spark, tables_dir).topic_messages()))
-    tags = M.dedup_records(kept.select(*RECORD_KEY, "ts", M.TagRules().tags().alias("tags")))
-    return tags.select("ts", F.explode(F.coalesce("tags.hashtag", F.array().cast("array<string>"))).alias("hashtag"))
-
-
 def tag_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hashtag occurrence: time, tag, sentiment, label, country."""
     return O.tag_observations(Tables(spark, tables_dir).topic_messages(), _lexicon(spark, tables_dir))
@@ -238,7 +232,26 @@ def hashtag_sentiment_timeline(spark: SparkSession, tables_dir: str) -> DataFram
 def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected mentions of each active hashtag in the following hour, for the last day."""
     hour = T.hour_start("ts").alias("hour_start")
-    return forecast.trend_forecast(_mentions(spark, tables_dir).groupBy(hour, "hashtag").agg(F.count("*").alias("mentions")))
+    return forecast.trend_forecast(M.mentions(Tables(spark, tables_dir).topic_messages()).groupBy(hour, "hashtag").agg(F.count("*").alias("mentions")))
+
+
+def local_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and day, the ten hashtags it uses most beyond their worldwide popularity."""
+    found = M.mentions(Tables(spark, tables_dir).topic_messages())
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ts") / F.lit(TJ.DAY_MICROS)).cast("int"))
+    return local.local_trends(found.select(day.alias("day"), "country", "hashtag"))
+
+
+def top_hashtags_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each day of records, the ten most mentioned hashtags so far."""
+    return summaries.top_hashtags_by_day(Tables(spark, tables_dir).topic_messages(), new_run_dir(spark, "frequent-hashtags"))
+
+
+def latency_over_ranges(spark: SparkSession, tables_dir: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Percentiles of the write-to-arrival delay per range of hours (default: every day), from stored hourly summaries."""
+    path = f"{new_run_dir(spark, 'latency-summaries')}/hours"
+    summaries.store_lag_summaries(Tables(spark, tables_dir).feed_posts(), path)
+    return summaries.lag_percentiles_of(spark, path, ranges)
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from trendlab.schema import CELL_KEY, TREND_COLUMNS, TREND_RESULT
 STORED = StructType([*TREND_RESULT.fields, StructField("run_date", DateType()), StructField("hour", LongType()), StructField("run", StringType())])
 #: What a trend row says of its window, hashtag and country.
 VALUES = [c for c in TREND_COLUMNS if c not in CELL_KEY]
+#: What late records change; sentiment may also differ in its last digits, by the order of addition.
+MEASURED = ["frequency", "trend_velocity", "trend_momentum"]
 
 
 def _hour() -> Column:

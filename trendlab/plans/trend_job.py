@@ -17,6 +17,7 @@ it first only when asked), and print the best rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,15 +95,20 @@ def run_trend_job(
     return written
 
 
+def by_day(raw: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
+    """The records of each UTC day, in day order; the bounds of a day reach the scan."""
+    day = F.floor(F.unix_micros("broker_ts") / F.lit(DAY_MICROS))
+    for (number,) in raw.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").toLocalIterator():
+        start, end = (F.timestamp_micros(F.lit(n * DAY_MICROS)) for n in (number, number + 1))
+        yield dt.date(1970, 1, 1) + dt.timedelta(days=number), raw.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
+
+
 def run_by_day(raw: DataFrame, lexicon: Lexicon, output_path: str, params: TrendParams = TrendParams()) -> None:
     """The trend job once per UTC day of the records, in day order, each run over its day alone.
 
     Every run starts without history and appends to the results table. It is
     named after its day, so a day that is run again replaces its rows.
     """
-    day = F.floor(F.unix_micros("broker_ts") / F.lit(DAY_MICROS))
-    for (number,) in raw.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").toLocalIterator():
-        start, end = (F.timestamp_micros(F.lit(n * DAY_MICROS)) for n in (number, number + 1))
-        rows = trend_momentum(raw.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end)), lexicon, params=params)
-        date = dt.date(1970, 1, 1) + dt.timedelta(days=number)
+    for date, records in by_day(raw):
+        rows = trend_momentum(records, lexicon, params=params)
         results.write_results(rows, output_path, run=f"day-{date}", run_date=date)

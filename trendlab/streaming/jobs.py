@@ -19,6 +19,7 @@ output as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -36,6 +37,7 @@ from trendlab.operators import windows as W
 from trendlab.operators.sentiment import Lexicon
 from trendlab.operators.serve import show_top_trends
 from trendlab.plans import results as R
+from trendlab.plans.trend_job import trend_momentum
 from trendlab.plans.workspace import new_run_dir
 from trendlab.schema import CELL_KEY, RECORD_KEY
 from trendlab.sources.tables import Tables
@@ -201,43 +203,81 @@ def _cores(spark: SparkSession) -> int:
 def read_stream_output(spark: SparkSession, output_path: str, struct, may_be_missing: bool = False) -> DataFrame:
     """All batches written by an idempotent sink, as one DataFrame.
 
-    A stream without any input writes no batch and so makes no folder;
+    A stream without any input writes no batch and so no files;
     ``may_be_missing`` reads that as an empty table instead of an error.
     """
     try:
         df = spark.read.parquet(output_path)
     except AnalysisException as error:
-        if may_be_missing and error.getCondition() == "PATH_NOT_FOUND":
+        if may_be_missing and error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], struct)
         raise
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
-def publish_writer(path: str, keywords: DataFrame | str, lang: str = "en") -> BatchWriter:
+def published_in(spark: SparkSession, path: str, hours: Iterable[int]) -> DataFrame:
+    """What was published for posts that arrived in these hours; folders of other hours are not even listed."""
+    folders = []
+    for folder in (f"{path}/hour={hour}" for hour in hours):
+        try:
+            spark.read.schema(_PUBLISHED).parquet(folder)
+            folders.append(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if not folders:
+        return spark.createDataFrame([], _PUBLISHED_BY_HOUR)
+    return spark.read.schema(_PUBLISHED_BY_HOUR).option("basePath", path).parquet(*folders)
+
+
+def publish_writer(path: str, keywords: DataFrame | str, lang: str = "en", send: Callable[[DataFrame], None] | None = None) -> BatchWriter:
     """A ``foreachBatch`` function that publishes the qualifying posts of a feed, each once.
 
     Copies of a post carry its arrival time. So each micro-batch is compared
-    with what earlier ones published for the same arrival hours, whatever the
-    order in which posts come: no first delivery is ever too late, and no
-    state has to be kept. Keyword lists of any size work, as each micro-batch
-    is an ordinary table.
+    with what others published for the same arrival hours, whatever the order
+    in which posts come: no first delivery is ever too late, no state has to be
+    kept, and the work does not grow with the number of earlier batches.
+    Messages lie in ``hour=<arrival>/batch=<name>`` folders. ``send`` passes
+    them on as well, for example to a topic; a batch that is replayed after a
+    failure may be sent twice. Keyword lists of any size work, as each
+    micro-batch is an ordinary table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         posts = I.qualifying_posts(batch, keywords, lang).select("post_id", "key", "value", "created_at", "received_at")
         posts = posts.withColumn("hour", T.hour_start("received_at")).persist()
         try:
-            first, last = posts.agg(F.min("hour"), F.max("hour")).first()
-            earlier = read_stream_output(batch.sparkSession, path, _PUBLISHED_BY_HOUR, may_be_missing=True)
-            known = earlier.where((F.col("batch_id") < batch_id) & F.col("hour").between(first, last)).select("hour", "post_id", "received_at")
-            new = posts.join(known, ["hour", "post_id", "received_at"], "left_anti")
-            new.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch_id={batch_id}")
+            hours = [r["hour"] for r in posts.select("hour").distinct().collect()]
+            known = published_in(spark, path, hours).where(F.col("batch") != own).select("hour", "post_id", "received_at")
+            new = posts.join(known, ["hour", "post_id", "received_at"], "left_anti").withColumn("batch", F.lit(own))
+            writer = new.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("hour", "batch").parquet(path)
+            if send:
+                send(published_in(spark, path, hours).where(F.col("batch") == own))
         finally:
             posts.unpersist()
 
     return write
 
 
+def run_ingest_stream(
+    posts: DataFrame,
+    keywords: DataFrame | str,
+    output_path: str,
+    checkpoint_path: str,
+    lang: str = "en",
+    available_now: bool = False,
+    send: Callable[[DataFrame], None] | None = None,
+):
+    """Publish the qualifying posts of a feed stream to ``output_path``, until stopped.
+
+    Started again with the same checkpoint, the job goes on where it stopped.
+    """
+    return run_stream(posts, output_path, checkpoint_path, available_now, writer=publish_writer(output_path, keywords, lang, send))
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Per-key state of the trend stream needs the RocksDB state store."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -276,7 +316,7 @@ _PUBLISHED = schema.StructType(
     ]
 )
 _PUBLISHED_BY_HOUR = schema.StructType(
-    [*_PUBLISHED.fields, schema.StructField("hour", schema.LongType()), schema.StructField("batch_id", schema.LongType())]
+    [*_PUBLISHED.fields, schema.StructField("hour", schema.LongType()), schema.StructField("batch", schema.StringType())]
 )
 
 
@@ -353,3 +393,19 @@ def publish_posts_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
     posts = SRC.feed_file_stream(spark, t.path("feed_posts"))
     out = _run_to_end(spark, "publish-stream", posts, _PUBLISHED, run_dir, lambda path: publish_writer(path, t.track_keywords()))
     return out.select("post_id", "key", "value", "created_at")
+
+
+def feed_to_trends(spark: SparkSession, tables_dir: str, keywords: DataFrame | str | None = None, run_dir: str | None = None) -> DataFrame:
+    """The whole system on the post feed: the ingest job publishes messages, the trend job reads them and stores its rows.
+
+    ``keywords`` defaults to the table of tracked keywords. A second run with
+    the same ``run_dir`` resumes the ingest job and replaces the trend rows.
+    """
+    t = Tables(spark, tables_dir)
+    run = run_dir or new_run_dir(spark, "feed-to-trends")
+    feed = SRC.feed_file_stream(spark, t.path("feed_posts"))
+    run_ingest_stream(feed, t.track_keywords() if keywords is None else keywords, f"{run}/messages", f"{run}/checkpoint", available_now=True)
+    messages = read_stream_output(spark, f"{run}/messages", _PUBLISHED, may_be_missing=True)
+    rows = trend_momentum(I.published_records(messages), Lexicon(t.sentiment_lexicon()))
+    R.write_results(rows, f"{run}/results", run="feed")
+    return R.read_results(spark, f"{run}/results")

@@ -4,7 +4,10 @@ The words of every source are summed, each source gets a target in words from
 its weight, and its repetition rate is target / size. A document is emitted
 ``floor(rate)`` times, plus once more when a hash of the document falls below
 the fractional part of the rate. The draw depends only on the document and
-the seed, so reruns take the same documents whatever the partitioning.
+the seed, so reruns take the same documents whatever the partitioning. With few
+or very long documents a single draw can miss the target by far, so the words
+taken under several seeds are summed in one pass, and each source uses the seed
+that comes nearest.
 
 Nulls and odd rows: a null text has size 0; null sources form one source of
 their own, ordered last; a source without words has target 0 and is not
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlab.llm.patterns import word_count
+from trendlab.llm.storage import stored
 
 #: Weights given to the sources in code-point order, repeating.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -27,6 +31,8 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 #: No source is repeated more often than this.
 MAX_REPEATS = 2.0
+#: Seeds tried for each source.
+SEEDS = 32
 #: Hashes are reduced to this many equally likely values before they are compared with a rate.
 _DRAWS = 2**52
 
@@ -62,31 +68,51 @@ def source_targets(
     )
 
 
-def _draw(seed: int, *columns: Column) -> Column:
-    """A number in [0, 1) that depends only on the seed and the columns."""
-    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(_DRAWS)) / F.lit(float(_DRAWS))
+def _key() -> Column:
+    """Names a document in the draws."""
+    return F.xxhash64("doc_id", "text")
 
 
-def repetitions(docs: DataFrame, seed: int = 7, **target_options) -> DataFrame:
-    """How often each document is taken: (doc_id, source, size, source_size, target, copies)."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(seed, F.col("doc_id"), F.col("text")).alias("draw"))
-    targets = source_targets(sized.select("source", "size"), **target_options)
+def _copies(rate: Column, seed: Column, key: Column) -> Column:
+    """How often a document is taken: the whole part of the rate, and once more with the probability of the rest."""
+    draw = F.pmod(F.xxhash64(seed, key), F.lit(_DRAWS)) / F.lit(float(_DRAWS))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _plan(docs: DataFrame, seed: int, target_options: dict) -> tuple[DataFrame, DataFrame]:
+    """The documents' (doc_id, source, size, key), and for each source (name, source_size, target, rate, seed).
+
+    Both are stored: texts are read once for the sizes, and the small table of
+    sources is known to be small when it is joined, so that texts stay in place.
+    """
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key().alias("key")), "document-sizes")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
-    return (
-        sized.alias("d")
-        .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("d.doc_id", "d.source", "d.size", "t.source_size", "t.target", copies.alias("copies"))
+    targets = source_targets(sized.select("source", "size"), **target_options)
+    rates = stored(targets.select(F.col("source").alias("name"), "source_size", "target", rate.alias("rate")), "source-rates")
+    seeds = range(seed, seed + SEEDS)
+    joined = sized.join(rates, F.col("source").eqNullSafe(F.col("name")))
+    taken = joined.groupBy("name", "source_size", "target", "rate").agg(
+        F.array(*(F.sum(F.col("size") * _copies(F.col("rate"), F.lit(k), F.col("key"))) for k in seeds)).alias("taken")
     )
+    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    best = (F.array_position(misses, F.array_min(misses)) - 1 + seed).cast("int")
+    return sized, stored(taken.select("name", "source_size", "target", "rate", best.alias("seed")), "source-seeds")
+
+
+def repetitions(docs: DataFrame, seed: int = 7, **target_options) -> DataFrame:
+    """How often each document is taken: (doc_id, source, size, source_size, target, copies)."""
+    sized, sources = _plan(docs, seed, target_options)
+    joined = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    return joined.select("doc_id", "source", "size", "source_size", "target", _copies(F.col("rate"), F.col("seed"), F.col("key")).alias("copies"))
 
 
 def mix(docs: DataFrame, seed: int = 7, **target_options) -> DataFrame:
     """The mixed documents: the rows of ``docs``, each as often as it is taken, columns unchanged."""
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    targets = source_targets(sizes, **target_options).where("source_size > 0").select(
-        F.struct(F.col("source").alias("name"), (F.col("target") / F.col("source_size")).alias("rate")).alias("__mix")
-    )
-    rate = F.col("__mix.rate")
-    copies = F.floor(rate) + (_draw(seed, F.col("doc_id"), F.col("text")) < rate - F.floor(rate)).cast("long")
-    taken = docs.join(targets, docs["source"].eqNullSafe(F.col("__mix.name")))
-    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select(*(docs[c] for c in docs.columns))
+    _, sources = _plan(docs, seed, target_options)
+    sources = sources.select(F.struct("name", "rate", "seed").alias("source_of_mix"))
+    of_source = sources["source_of_mix"]
+    taken = docs.join(sources, docs["source"].eqNullSafe(of_source["name"]))
+    copies = _copies(of_source["rate"], of_source["seed"], F.xxhash64(docs["doc_id"], docs["text"]))
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    repeated = taken.select(row, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+    return repeated.select("row.*")

@@ -145,7 +145,8 @@ def _may_be_linked(one: str, other: str) -> Column:
 def _confirmed_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs (a, b) of sets that are similar enough, each judged on the text of one document per set."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets.select("node", "row_id"), "node")
-    texts = stored(docs.join(wanted, "row_id").select("node", "text"), "compared-texts")
+    # Exact repeats of a row share its name; one of them speaks for the set.
+    texts = stored(docs.join(wanted, "row_id").select("node", "text").dropDuplicates(["node"]), "compared-texts")
     of_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     of_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     both = pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "text_a", "text_b")

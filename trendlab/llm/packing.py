@@ -221,8 +221,16 @@ def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, group_pieces:
     return out.select(*columns, "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize, cut and pack ``docs``: one row per piece with its sequence and its place there."""
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """Tokenize, cut and pack ``docs``: one row per piece with its sequence and its place there, and its ``ids`` if asked for."""
     folder = new_run_dir(docs.sparkSession, "pieces")
-    tokenized_pieces(docs, vocabulary, tokens).write.parquet(folder)
-    return pack_pieces(docs.sparkSession.read.schema(PIECES).parquet(folder), tokens)
+    pieces = tokenized_pieces(docs, vocabulary, tokens, with_ids)
+    if not with_ids:
+        pieces.write.parquet(folder)
+        return pack_pieces(docs.sparkSession.read.schema(PIECES).parquet(folder), tokens)
+    # Only numbers are dealt and packed; the ids join them at the end.
+    pieces = pieces.withColumn("key", F.monotonically_increasing_id())
+    pieces.write.parquet(folder)
+    stored = docs.sparkSession.read.schema(pieces.schema).parquet(folder)
+    places = pack_pieces(stored.drop("ids"), tokens).select("key", "sequence_id", "offset")
+    return stored.join(places, "key").drop("key")

@@ -6,9 +6,10 @@ digits in it is a candidate: a window slides over it, the Shannon entropy of
 the characters in the window is kept up to date from their counts as one
 character enters and one leaves, and the string is a secret if some window
 reaches the limit of its character class. Strings of well-known harmless
-forms (UUIDs, placeholders) are suppressed. In paths and names of plain words
-only the last part can be random, so the window slides over that part alone:
-``/usr/share/some_name`` is harmless, a key behind a prefix is not.
+forms (UUIDs, placeholders) are suppressed. So are the plain words and numbers
+that paths, addresses and compound names consist of: the window slides over
+what is left without them. ``/2023/05/some-title`` is harmless, a key behind a
+prefix is not.
 
 Spans count code points; the end is exclusive. A null text counts as empty;
 repeated rows are scanned alike; an empty table gives an empty result;
@@ -74,8 +75,10 @@ ALLOWED = (
     r"(?i).*(?:example|sample|placeholder|changeme|dummy|xxxx).*",
     r"[A-Za-z]+[/_=-]*[0-9]{1,4}",
 )
-#: Plain words before the last part of a path or compound name. They say nothing about the last part, which is judged alone.
-LEADING_WORDS = rf"^/?(?:[a-z]{{1,{ENTROPY_WINDOW - 1}}}[/_-])+(?=[a-z0-9]*$)"
+#: Parts of paths and compound names that say nothing about the rest: plain or capitalised words, also joined ones, with or without a number.
+PLAIN_PARTS = (
+    r"(?<![A-Za-z0-9])(?:[0-9]{0,4}(?:[A-Z]?[a-z]{1,19}(?:[A-Z][a-z]{2,19})*|[A-Z]{2,19})[0-9]{0,4}|[0-9]{1,14})(?![A-Za-z0-9])[/_=+-]*"
+)
 
 
 def _located(text: Column, form: Form) -> Column:
@@ -140,7 +143,7 @@ def _is_random(body: Column) -> Column:
             out = out.when(F.translate(part, c.alphabet, "") == "", highest_entropy(part, c.alphabet) >= c.limit)
         return out.otherwise(F.lit(False))
 
-    return let(F.regexp_replace(body, LEADING_WORDS, ""), high)
+    return let(F.regexp_replace(body, PLAIN_PARTS, ""), high)
 
 
 def _ranked(spans: Column, rank: int) -> Column:
@@ -160,10 +163,13 @@ def random_spans(text: Column) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``known`` and ``secrets``: spans of the known forms, and all spans, in text order."""
+    """``docs`` with ``known`` and ``secrets``: spans of the known forms, and all spans, in text order.
+
+    Columns of ``docs`` with these names are replaced.
+    """
     text = F.coalesce("text", F.lit(""))
-    found = docs.withColumns({"known": known_spans(text), "random": random_spans(text)})
-    return found.withColumn("secrets", F.sort_array(F.concat("known", "random"))).drop("random")
+    found = docs.withColumn("known", known_spans(text))
+    return found.withColumn("secrets", F.sort_array(F.concat("known", random_spans(text))))
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -178,7 +184,10 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     rest = lambda a: F.concat(F.array_join(a["out"], ""), F.substring(text, a["at"] + 1, F.length(text)))
     clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text"))
-    return scan(docs).withColumn("text", clean).select(*docs.columns)
+    # All other columns travel as one, whatever their names.
+    others = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    masked = scan(docs.select("text", others)).select(clean.alias("text"), "row")
+    return masked.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage takes the documents that the one before it kept and returns
-documents with the same columns; the last returns token pieces with their
-places in the sequences. Every stage's result is a Parquet table in the
+documents with the same columns; the last returns token pieces, ids included,
+with their places in the sequences: sorted by ``offset``, the pieces of a
+``sequence_id`` are one training sequence. Every stage's result is a Parquet table in the
 shared checkpoint folder, so that a lost executor costs no earlier stage.
 """
 
@@ -20,8 +21,11 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     model = language_id.learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    told = language_id.predict_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # All other columns travel as one, whatever their names.
+    others = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row")
+    told = language_id.predict_languages(docs.select("text", others), model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return told.select(*({"text": F.col("text"), "lang": lang}.get(c, F.col("row")[c].alias(c)) for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -40,8 +44,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token pieces and their places in sequences of 1024."""
-    return packing.pack_documents(docs, packing.read_vocabulary(jobs.vocabulary_file()))
+    """Token ids of all documents in pieces, with their places in sequences of 1024."""
+    return packing.pack_documents(docs, packing.read_vocabulary(jobs.vocabulary_file()), with_ids=True)
 
 
 STAGES = [

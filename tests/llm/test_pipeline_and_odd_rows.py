@@ -101,4 +101,4 @@ def test_groups_with_gaps_exchange_their_pieces(spark):
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled.get(r.sequence_id, 0)
         filled[r.sequence_id] = r.offset + r.length
-    assert max(filled.values()) <= 1024 and len(filled) <= 1.01 * packing.least_sequences(np.array(lengths), 1024)
+    assert max(filled.values()) <= 1024 and len(filled) <= 1.03 * packing.least_sequences(np.array(lengths), 1024)

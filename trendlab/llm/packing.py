@@ -230,7 +230,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tokens: int = SEQUEN
         return pack_pieces(docs.sparkSession.read.schema(PIECES).parquet(folder), tokens)
     # Only numbers are dealt and packed; the ids join them at the end.
     pieces = pieces.withColumn("key", F.monotonically_increasing_id())
-    pieces.write.parquet(folder)
+    pieces.write.option("compression", "zstd").parquet(folder)
     stored = docs.sparkSession.read.schema(pieces.schema).parquet(folder)
     places = pack_pieces(stored.drop("ids"), tokens).select("key", "sequence_id", "offset")
     return stored.join(places, "key").drop("key")

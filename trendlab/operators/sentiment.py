@@ -12,8 +12,8 @@ Two physical forms give the same numbers:
   per distinct valence, and every message is scored by higher-order
   functions inside its own row. Narrow: no shuffle, no join.
 * join (larger lexicons): words are exploded and joined with the lexicon
-  (broadcast when it is under ``MAX_BROADCAST_LEXICON`` entries, a shuffle
-  join above), then summed back per sentence and message.
+  (Spark broadcasts it if its size in bytes allows), then summed back per
+  sentence and message.
 
 A learned model can replace the lexicon, see ``model_scorer`` and
 ``message_sentiment_with_model``.
@@ -36,8 +36,6 @@ from trendlab.functions import text as T
 # Lexicons up to this many entries are inlined into the plan as literal word
 # sets; the bound keeps the plan small.
 MAX_INLINE_LEXICON = 2_000
-# Lexicons up to this many entries are broadcast for the join form.
-MAX_BROADCAST_LEXICON = 2_000_000
 
 
 def normalize_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -70,7 +68,6 @@ class Lexicon:
         # At most max_inline + 1 rows reach the driver: enough to decide.
         head = self.entries.limit(max_inline + 1).collect()
         self.inline = len(head) <= max_inline
-        self.size = len(head) if self.inline else self.entries.count()
         self._by_valence: list[tuple[int, list[str]]] = []
         if self.inline:
             groups: dict[int, list[str]] = {}
@@ -150,12 +147,6 @@ class Lexicon:
         sentences = T.sentences(cleaned)
         return score(F.transform(sentences, T.words), F.transform(sentences, F.char_length))
 
-    # ---- join form ---------------------------------------------------------
-    def lookup_side(self) -> DataFrame:
-        if self.size <= MAX_BROADCAST_LEXICON:
-            return F.broadcast(self.entries)
-        return self.entries
-
 
 def split_sentences(cleaned: DataFrame, keys: list[str]) -> DataFrame:
     """One row per sentence: ``sentence_no`` from 0, stripped text and its length."""
@@ -178,7 +169,7 @@ def sentence_sentiment(sentences: DataFrame, lexicon: Lexicon, keys: list[str])
     sent_key = keys + ["sentence_no"]
     word_rows = sentences.select(*sent_key, F.explode(T.words("sentence")).alias("token"))
     sums = (
-        word_rows.join(lexicon.lookup_side(), "token", "inner")
+        word_rows.join(lexicon.entries, "token", "inner")
         .groupBy(*sent_key)
         .agg(F.sum("valence").alias("_total"))
     )

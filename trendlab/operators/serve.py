@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlab.functions import scoring as S
+from trendlab.plans.workspace import checkpointed
 
 TOP_K = 10
 STRONG_SCORE = 0.5
@@ -151,19 +152,13 @@ def trend_type_counts(typed: DataFrame) -> DataFrame:
 def normalized_trend_score(rows: DataFrame) -> DataFrame:
     """Min-max normalised score among all rows of the same window end.
 
-    The per-window minimum and maximum are window aggregates over
-    ``partitionBy(timestamp)``: one pass over the rows, no join back.
+    The bounds are aggregated per window end, pre-summed in every split, and
+    joined back, so that no task has to hold all rows of a window.
     """
-    w = Window.partitionBy("timestamp")
-    return rows.select(
-        "timestamp",
-        "hashtag",
-        "country",
-        "trend_score",
-        S.min_max_normalize(
-            "trend_score", F.min("trend_score").over(w), F.max("trend_score").over(w)
-        ).alias("normalized"),
-    )
+    scores = checkpointed(rows.select("timestamp", "hashtag", "country", "trend_score"))
+    bounds = scores.groupBy("timestamp").agg(F.min("trend_score").alias("lowest"), F.max("trend_score").alias("highest"))
+    normalized = S.min_max_normalize("trend_score", F.col("lowest"), F.col("highest")).alias("normalized")
+    return scores.join(bounds, "timestamp").select("timestamp", "hashtag", "country", "trend_score", normalized)
 
 
 def sample_records(records: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

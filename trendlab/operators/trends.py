@@ -29,9 +29,9 @@ def to_result_schema(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def trend_rows(cells: DataFrame, clamp_frequency: bool = False) -> DataFrame:
-    """One trend row per cell, in the fixed result schema."""
-    vm = with_velocity_momentum(cells)
+def trend_rows(cells: DataFrame, clamp_frequency: bool = False, keys: tuple[str, ...] = ("hashtag", "country")) -> DataFrame:
+    """One trend row per cell, in the fixed result schema; velocity and momentum run over the cells of equal ``keys``."""
+    vm = with_velocity_momentum(cells, keys=keys)
     return to_result_schema(
         vm.withColumn("sentiment_type", S.sentiment_label("sentiment_score")).withColumn(
             "trend_score",

@@ -71,7 +71,22 @@ def test_repeated_passages(spark):
         for f in r.factors:
             copied = " ".join(plain.words(texts[r.doc_id])[f.start : f.start + f.length])
             assert f.source < r.doc_id and f.length >= 13
-            assert copied in " ".join(plain.words(texts[f.source])) or f.length > 13
+            assert f" {copied} " in f" {' '.join(plain.words(texts[f.source]))} "
+
+
+def test_a_long_copy_is_one_factor(spark):
+    rng = random.Random(6)
+    make = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    original, other = make(900), make(50)
+    # Document 2 copies 700 words of document 1, of which document 0 has a part as well; many more share that part.
+    texts = [make(30) + original[300:340] + make(30), original, other + original[100:800] + make(40)]
+    texts += [make(5) + original[300:340] + make(5) for _ in range(300)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows] + [(2, rows[2][1], "x"), (2, "another text", "x")], DOCS)
+    got = repeated_text.without_repeats(docs).collect()
+    long = [r for r in got if r.doc_id == 2 and r.n_words > 2]
+    assert [[(f.start, f.length, f.source) for f in r.factors] for r in long] == [[(50, 700, 1)]] * 2
+    assert all(r.n_removed == 40 for r in got if r.doc_id > 2) and sum(r.n_removed for r in got if r.doc_id < 2) == 40
 
 
 def test_near_vectors(spark):

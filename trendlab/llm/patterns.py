@@ -15,7 +15,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, also when ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    # A body with further parameters would be given the element's index for the second one.
+    return F.transform(F.array(value), lambda x: body(x))[0]
 
 
 def word_count(text: Column) -> Column:

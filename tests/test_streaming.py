@@ -5,6 +5,7 @@ import glob
 import os
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from trendlab.plans import batch, results, trend_job
 from trendlab.sources.tables import Tables
 from trendlab.streaming import jobs
 from trendlab.streaming import sources as SRC
+from trendlab.streaming.state import VelocityProcessor
 
 KEY = ["timestamp", "hashtag", "country"]
 
@@ -97,6 +99,43 @@ def test_velocity_state_survives_restart(spark, sf0001, tmp_path, rocks):
     assert_rows_equal(as_dict(resumed.collect(), cols), as_dict(once.collect(), cols), cols)
 
 
+class Handle:
+    """Map state in memory."""
+
+    def __init__(self):
+        self.kept = {}
+
+    def getMapState(self, *_):
+        return self
+
+    def exists(self):
+        return bool(self.kept)
+
+    def getValue(self, key):
+        return self.kept.get(key)
+
+    def updateValue(self, key, value):
+        self.kept[key] = value
+
+
+def test_many_keys_share_a_group_of_the_velocity_state():
+    handle, processor = Handle(), VelocityProcessor()
+    processor.init(handle)
+    cells = [(15 * t, f"#{k}", country, 1 + (t * k) % 5) for t in range(1, 9) for k in range(4) for country in ("X", None)]
+    got = {}
+    for batch_cells in (cells[:24], cells[24:25], cells[25:]):
+        rows = pd.DataFrame([(*c, 2.0, 2.0) for c in reversed(batch_cells)], columns=["timestamp", "hashtag", "country", "frequency", "sum_sentiment", "sentiment_score"])
+        for out in processor.handleInputRows((0,), iter([rows[:5], rows[5:]]), None):
+            got |= {(r.timestamp, r.hashtag, None if pd.isna(r.country) else r.country): (r.trend_velocity, r.trend_momentum) for r in out.itertuples()}
+    want, last = {}, {}
+    for t, tag, country, f in cells:
+        before = last.get((tag, country))
+        v = (f - before[0]) / before[0] if before else 1.0
+        want[t, tag, country] = (v, v - before[1] if before else 0.0)
+        last[tag, country] = (f, v)
+    assert got == want and handle.kept == last
+
+
 def test_publish_stream_equals_batch(spark, sf0001):
     got = {r.post_id: (r.key, r.value) for r in jobs.publish_posts_stream(spark, sf0001).collect()}
     want = {r.post_id: (r.key, r.value) for r in batch.publish_posts(spark, sf0001).collect()}

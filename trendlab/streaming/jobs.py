@@ -42,7 +42,7 @@ from trendlab.plans.workspace import new_run_dir
 from trendlab.schema import CELL_KEY, RECORD_KEY
 from trendlab.sources.tables import Tables
 from trendlab.streaming import sources as SRC
-from trendlab.streaming.state import CELL_WITH_METRICS, ROCKSDB_PROVIDER, VelocityProcessor
+from trendlab.streaming.state import CELL_WITH_METRICS, KEY_BUCKETS, ROCKSDB_PROVIDER, VelocityProcessor
 
 WATERMARK = "60 seconds"
 TRIGGER_SECONDS = 15
@@ -78,7 +78,8 @@ def stream_cells(
 
 def with_stream_velocity(cells: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     """Cells with velocity and momentum from per-key state (append mode)."""
-    return cells.groupBy("hashtag", "country").transformWithState(
+    bucket = F.pmod(F.xxhash64("hashtag", "country"), F.lit(KEY_BUCKETS))
+    return cells.withColumn("bucket", bucket).groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=VelocityProcessor(ttl_ms),
         outputStructType=CELL_WITH_METRICS,
         outputMode="Append",

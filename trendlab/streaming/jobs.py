@@ -42,7 +42,7 @@ from trendlab.plans.workspace import new_run_dir
 from trendlab.schema import CELL_KEY, RECORD_KEY
 from trendlab.sources.tables import Tables
 from trendlab.streaming import sources as SRC
-from trendlab.streaming.state import CELL_WITH_METRICS, KEY_BUCKETS, ROCKSDB_PROVIDER, VelocityProcessor
+from trendlab.streaming.state import CELL_WITH_METRICS, KEY_BUCKETS, ROCKSDB_PROVIDER, ROCKSDB_ROW_COUNT, VelocityProcessor
 
 WATERMARK = "60 seconds"
 TRIGGER_SECONDS = 15
@@ -146,11 +146,14 @@ def results_writer(path: str, show_top: bool = False) -> BatchWriter:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = batch.dropDuplicates(CELL_KEY).persist()
+        rows, run = batch.dropDuplicates(CELL_KEY), f"{query}-{batch_id}"
+        if not show_top:
+            R.write_results(rows, path, run=run)
+            return
+        rows.persist()
         try:
-            R.write_results(rows, path, run=f"{query}-{batch_id}")
-            if show_top:
-                show_top_trends(rows)
+            R.write_results(rows, path, run=run)
+            show_top_trends(rows)
         finally:
             rows.unpersist()
 
@@ -181,14 +184,17 @@ def run_stream(
         .foreachBatch(writer or idempotent_parquet_writer(output_path))
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
-    key = "spark.sql.shuffle.partitions"
     spark = df.sparkSession
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or _cores(spark)))
+    # Counting the rows of a RocksDB state looks every key up before it is written or removed.
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or _cores(spark)), ROCKSDB_ROW_COUNT: "false"}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         q = w.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if available_now:
         q.awaitTermination()
     return q

@@ -186,6 +186,16 @@ def test_replayed_batch_of_trend_rows_replaces_its_own(spark, tmp_path):
     assert results.read_results(spark, str(tmp_path)).count() == 2 * 3  # rows repeated within a batch count once
 
 
+def test_trend_rows_are_cached_only_to_be_shown(spark, tmp_path, monkeypatch, capsys):
+    rows = spark.createDataFrame([(15, "#a", 2.0, "NEUTRAL", "X", 1, 1.0, 0.0, 0.9)], schema.TREND_RESULT)
+    cached, persist = [], type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *a: cached.append(df) or persist(df, *a))
+    jobs.results_writer(str(tmp_path))(rows, 0)
+    assert not cached
+    jobs.results_writer(str(tmp_path), show_top=True)(rows, 0)
+    assert len(cached) == 1 and "#a" in capsys.readouterr().out and results.read_results(spark, str(tmp_path)).count() == 1
+
+
 def test_publish_stream_survives_restart(spark, sf0001, tmp_path):
     """Half the feed files, stop, the rest: each qualifying post once, none lost."""
     t = Tables(spark, sf0001, spread=False)

@@ -63,6 +63,17 @@ def test_trend_stream_equals_batch_on_closed_windows(spark, sf0001, rocks):
     assert got_df.count() == got_df.select(*KEY).distinct().count()
 
 
+def test_texts_of_a_single_file_are_scored_on_all_cores(spark, sf0001, tmp_path, rocks):
+    """Records are dealt out before they are scored, and not a second time to remove copies."""
+    t = Tables(spark, sf0001)
+    cells = jobs.stream_cells(SRC.topic_file_stream(spark, t.path("topic_messages")), Lexicon(t.sentiment_lexicon()))
+    query = jobs.run_stream(cells, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    below = plan[plan.index("StreamingDeduplicate") :]
+    assert below.count("Exchange hashpartitioning") == 1
+    assert "tags" in below[: below.index("Exchange hashpartitioning")] and "tags" not in below[below.index("Exchange hashpartitioning") :]
+
+
 def test_stream_counts_equal_batch(spark, sf0001):
     got = {r.window_end: r.messages for r in jobs.stream_message_counts(spark, sf0001).collect()}
     limit = max_epoch(spark, sf0001) - 60

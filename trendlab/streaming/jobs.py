@@ -70,8 +70,13 @@ def stream_cells(
     slide_seconds: int = W.SLIDE_SECONDS,
     tags: M.TagRules = M.TagRules(),
 ) -> DataFrame:
-    """Sliding-window cells of a raw topic stream, each emitted once when closed."""
-    records = stream_records(raw, topics, watermark)
+    """Sliding-window cells of a raw topic stream, each emitted once when closed.
+
+    A micro-batch may come in a single file or topic partition. Its records are
+    dealt out before their texts are scored, in the way that removing copies
+    needs anyway, so all cores score and nothing is shuffled twice.
+    """
+    records = stream_records(raw, topics, watermark).repartition(*RECORD_KEY, "ts")
     facts = O.distinct_message_facts(records, lexicon, _dedup_by_record_and_time, tags)
     return W.sliding_cells(O.explode_observations(facts), window_seconds, slide_seconds)
 

@@ -130,3 +130,11 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, 45)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 130)}, 45: 45, 50: 45}
+
+
+def test_components_of_a_chain_need_no_queries_between_their_steps(spark, monkeypatch):
+    """Whether a step changed anything is counted while it is written."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (40, 40)], "a long, b long")
+    monkeypatch.setattr(type(links), "isEmpty", None)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert roots == {i: 0 for i in range(21)} | {30: 30, 31: 30}

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlab.llm.storage import checkpointed
+from trendlab.llm.storage import checkpointed, checkpointed_with_count
 
 
 def _to_roots(parents: DataFrame) -> DataFrame:
     """Follow (node, root) to the end of each chain, doubling the steps each time."""
     while True:
         up = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        parents = checkpointed(parents.join(up, "root").select("node", F.col("above").alias("root"), (F.col("above") != F.col("root")).alias("moved")))
-        if parents.where("moved").isEmpty():
+        followed = parents.join(up, "root").select("node", F.col("above").alias("root"), (F.col("above") != F.col("root")).alias("moved"))
+        parents, moved = checkpointed_with_count(followed, F.col("moved"))
+        if not moved:
             return parents.select("node", "root")
 
 
@@ -38,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = checkpointed(labels.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root")))
         of_a = roots.select(F.col("node").alias("a"), F.col("root").alias("ra"))
         of_b = roots.select(F.col("node").alias("b"), F.col("root").alias("rb"))
-        edges = checkpointed(edges.join(of_a, "a").join(of_b, "b").where("ra <> rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct())
-        if edges.isEmpty():
+        between = edges.join(of_a, "a").join(of_b, "b").where("ra <> rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct()
+        edges, left = checkpointed_with_count(between, F.lit(True))
+        if not left:
             return labels

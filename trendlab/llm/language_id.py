@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,9 +75,9 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         buckets, counts = np.append(used, BUCKETS), np.append(found[used], n)
         yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.array(counts)], ["bucket", "n"])
 
-    totals = texts.select("text").mapInArrow(counted, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    totals = texts.select("text").mapInArrow(counted, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(BUCKETS + 1, dtype=np.int64)
-    out[totals["bucket"].to_numpy(dtype=np.int64)] = totals["n"].to_numpy()
+    out[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
     return out[:-1], int(out[-1])
 
 
@@ -174,12 +175,14 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, epoc
     idf = np.log((1 + n) / (1 + found)) + 1
 
     chosen = drawn(labelled, per_language, sample).select("lang", "text")
-    rows = chosen.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toPandas()
-    rows = rows.sample(frac=1.0, random_state=5, ignore_index=True) if len(rows) else rows
-    examples = []
-    for lang, buckets, shares in zip(rows["lang"], rows["buckets"], rows["shares"], strict=True):
-        at, values = np.asarray(buckets, dtype=np.int64), np.asarray(shares) * idf[np.asarray(buckets, dtype=np.int64)]
-        examples.append((at, values * _SCALE, languages.index(lang)))
+    # Fetched and kept as arrays: as rows of lists, the sample would take several times the memory.
+    rows = chosen.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toArrow()
+    buckets, shares = (pc.list_flatten(rows[c]).to_numpy() for c in ("buckets", "shares"))
+    values = shares * idf[buckets] * _SCALE
+    ends = np.cumsum(pc.list_value_length(rows["buckets"]).to_numpy(), dtype=np.int64)
+    starts, labels = np.append(0, ends)[:-1], [languages.index(lang) for lang in rows["lang"].to_pylist()]
+    shuffled = np.random.RandomState(5).permutation(len(labels))
+    examples = [(buckets[starts[i] : ends[i]], values[starts[i] : ends[i]], labels[i]) for i in shuffled]
     kept_back = examples[: len(examples) // 5]
     model = FollowTheLeader(len(languages), BUCKETS)
     for _ in range(epochs):

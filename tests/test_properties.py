@@ -1,7 +1,10 @@
 """Properties of the trend rows that hold for any input."""
 
+import itertools
+
 from pyspark.sql import functions as F
 
+from trendlab.functions import text as T
 from trendlab.operators.sentiment import Lexicon
 from trendlab.plans import trend_job
 from trendlab.sources.tables import Tables
@@ -30,3 +33,15 @@ def test_scores_bounded_and_first_cells(spark, sf001):
     first = rows.groupBy("hashtag", "country").agg(F.min("timestamp").alias("timestamp"))
     firsts = rows.join(first, ["hashtag", "country", "timestamp"])
     assert firsts.filter((F.col("trend_velocity") != 1.0) | (F.col("trend_momentum") != 0.0)).count() == 0
+
+
+def test_cleaning_drops_retweet_marks_and_signs_as_in_one_pass(spark):
+    # Made-up texts: every sequence of up to four of these pieces.
+    pieces = ["RT", "T", "_", "a9", "é", "٣", "😀", "-", "@", "#", " ", "\t", "\u0085", "http"]
+    texts = ["".join(p) for n in range(5) for p in itertools.product(pieces, repeat=n)]
+    once = F.regexp_replace("text", r"((?<![\p{L}\p{Nd}_])[A-Za-z0-9_]*RT)|[^a-zA-Z0-9\s.,!@]", "")
+    for pattern, new in ((r"http\S+", ""), (r"@\w+", "Foo"), ("^Foo", ""), (r"\s+", " ")):
+        once = F.regexp_replace(once, pattern, new)
+    tag = F.regexp_replace("text", r"([A-Za-z0-9_]*RT)|[^a-zA-Z0-9#]", "")
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert rows.where((T.clean_text("text") != T.strip_control(once)) | (T.normalize_hashtag("text") != tag)).isEmpty()
